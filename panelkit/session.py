@@ -8,6 +8,7 @@ at run time.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,14 +46,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Intermediate results that must survive the loss of an executor are written
-    here.  The jobs never invent a machine-local folder: a session without the
-    setting is an error.
+    here.  Only a local-mode session, where driver and executors share one
+    machine, gets a fresh temporary folder when the setting is missing; on a
+    cluster a missing setting is an error.
     """
-    found = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+        if not found and sc.master.startswith("local"):
+            found = tempfile.mkdtemp(prefix="panelkit-checkpoints-")
         if found:
-            spark.sparkContext.setCheckpointDir(found)
+            sc.setCheckpointDir(found)
+            found = sc.getCheckpointDir() or found
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder every executor can reach"
