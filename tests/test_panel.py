@@ -28,7 +28,7 @@ def test_panel_matches_sql(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
     got = _panel(spark, folder)
     assert got.columns == PANEL_COLUMNS
-    sql = resources.files("panelkit.plans").joinpath("build_panel.sql").read_text()
+    sql = resources.files("panelkit.plans.sql").joinpath("build_panel.sql").read_text()
     want = duckdb_rows(folder, sql, SOURCES)
     assert len(want) > 0
     assert same_multiset(rows_of(got), want)
