@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions import col
 from panelkit.operators import clean, columns, quality, ranking, reshape
+from panelkit.operators.quality import reject_reasons
 from panelkit.plans import panel as plan
 from panelkit.session import materialize, run_folder
 from panelkit.sources import jdbc
@@ -101,18 +102,20 @@ def load_panel(
 ) -> DataFrame:
     """Build the panel once and load it everywhere it goes.
 
-    The panel is checkpointed to the shared folder first, so the pivot and
-    join run once for both sinks and a lost executor does not replay them.
-    Writes the CSV export and the rejected rows beside it, then replaces the
-    database table.  Running it again over the same destinations replaces
-    all three; it never appends.  Returns the panel (doubles).
+    The joined rows are checkpointed to the shared folder first, so the
+    pivot and join run once for the panel, its rejects and both sinks, and a
+    lost executor does not replay them.  Writes the CSV export and the
+    rejected rows beside it, then replaces the database table.  Running it
+    again over the same destinations replaces all three; it never appends.
+    Returns the panel (doubles).
     """
     export_path = export_path or output_dir(spark, "panel")
     default_url, default_table = panel_table_target(spark)
-    sources = _sources(spark, folder)
-    panel = materialize(plan.build_panel(*sources))
+    joined = materialize(plan.joined_sources(*_sources(spark, folder)))
+    panel = plan.typed_panel(joined)
     export_panel(panel, f"{export_path}/panel")
-    csv_sink(plan.panel_rejects(*sources), f"{export_path}/rejects", mode="overwrite")
+    rejects = reject_reasons(joined, PANEL_COLUMNS, KEY, PLACEHOLDERS)
+    csv_sink(rejects, f"{export_path}/rejects", mode="overwrite")
     write_panel_table(panel, url or default_url, table or default_table)
     return panel
 

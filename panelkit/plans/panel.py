@@ -94,6 +94,13 @@ def build_panel(
     14 measures are then cast to double.
     """
     joined = joined_sources(spending, rows, aliases, excluded)
+    return typed_panel(joined, placeholders, strict)
+
+
+def typed_panel(
+    joined: DataFrame, placeholders: Sequence[str] = PLACEHOLDERS, strict: bool = False
+) -> DataFrame:
+    """Joined text rows to the typed panel: placeholder filter, then cast."""
     kept = drop_placeholder_rows(joined, placeholders, PANEL_COLUMNS)
     return cast_measures(kept, MEASURE_COLUMNS, strict=strict)
 
