@@ -84,8 +84,15 @@ def read_panel_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_panel_table(panel: DataFrame, url: str, table: str) -> None:
-    """Replace the relational panel table: bounded-text key, 32-bit float measures."""
-    jdbc.jdbc_sink(panel.select(*PANEL_COLUMNS), url, table, PANEL_TABLE_COLUMN_TYPES)
+    """Replace the relational panel table: bounded-text key, 32-bit float measures.
+
+    At most ``panelkit.jdbc.writers`` (default 16) connections insert at once,
+    so a large cluster does not swamp the database.
+    """
+    writers = int(panel.sparkSession.conf.get("panelkit.jdbc.writers", "16"))
+    jdbc.jdbc_sink(
+        panel.select(*PANEL_COLUMNS), url, table, PANEL_TABLE_COLUMN_TYPES, num_partitions=writers
+    )
 
 
 def read_panel_table(spark: SparkSession, url: str, table: str) -> DataFrame:
@@ -158,9 +165,7 @@ def rejected_panel_rows(spark: SparkSession, folder: str) -> DataFrame:
     rejects = plan.panel_rejects(*_sources(spark, folder))
     path = f"{output_dir(spark, 'panel-rejects')}/rejects"
     csv_sink(rejects, path, mode="overwrite")
-    return csv_scan(spark, path, columns=["country", "column", "raw"]).select(
-        "country", "column", F.when(F.col("raw") != "", F.col("raw")).alias("raw")
-    )
+    return csv_scan(spark, path, columns=["country", "column", "raw"])
 
 
 # ---------------------------------------------------------------- spending side
