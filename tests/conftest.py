@@ -78,5 +78,7 @@ def same_multiset(a: list[tuple], b: list[tuple], digits: int | None = None) ->
             out.append(v)
         return tuple(out)
 
-    key = lambda r: tuple((x is None, str(x)) for x in r)
+    def key(row):
+        return tuple((x is None, str(x)) for x in row)
+
     return sorted(map(norm, a), key=key) == sorted(map(norm, b), key=key)

@@ -85,6 +85,7 @@ def test_exclusion_drops_listed_and_null_keys_only(spark):
 
 
 def test_standardize_names_maps_then_excludes(spark):
+    # names and rules made up for the test
     names = spark.createDataFrame([("Russian Federation",), ("Slovak Republic",), ("Taiwan",), (None,)], "n string")
     rules = spark.createDataFrame(
         [("Russian Federation", "Russia"), ("Slovak Republic", "Slovakia")], "variant string, canonical string"
