@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.session import materialize
+from panelkit.session import run_folder
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, as a table under the shared checkpoint folder.
+
+    A checkpointed DataFrame would carry on what Spark infers about its order
+    and columns; over many rounds of joins that grows until planning takes
+    longer than the work.  A table that is read again starts afresh.
+    """
+    path = run_folder(df.sparkSession, "corpus")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,17 +31,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chosen nodes.  A round removes a constant share of the nodes whatever the
     shape of the graph, so long chains take few rounds.  Hubs only enter
     aggregations that combine before the shuffle and joins that Spark can split.
-    The edges and choices of a round are checkpointed, so a lost executor does
+    The edges and choices of a round are stored, so a lost executor does
     not replay earlier rounds.
     """
     a, b = F.col("src"), F.col("dst")
     one_way = edges.select(a, b).where(a != b)
-    edges = materialize(one_way.union(one_way.select(b.alias("src"), a.alias("dst"))).distinct())
+    edges = stored(one_way.union(one_way.select(b.alias("src"), a.alias("dst"))).distinct())
     choices: list[DataFrame] = []
     while not edges.isEmpty():
         salt = F.lit(len(choices))
         lowest = F.min(F.struct(F.xxhash64(salt, b).alias("rank"), b.alias("node"))).alias("low")
-        choice = materialize(
+        choice = stored(
             edges.groupBy(a)
             .agg(lowest)
             .select(
@@ -40,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         choices.append(choice)
         from_src = choice.select(F.col("node").alias("src"), F.col("chosen").alias("new_src"))
         from_dst = choice.select(F.col("node").alias("dst"), F.col("chosen").alias("new_dst"))
-        edges = materialize(
+        edges = stored(
             edges.join(from_src, "src")
             .join(from_dst, "dst")
             .where(F.col("new_src") != F.col("new_dst"))
@@ -57,6 +69,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .join(later, "chosen", "left")
             .select("node", F.coalesce("last", "chosen").alias("chosen"))
         )
-    final = materialize(final)
+    final = stored(final)
     smallest = final.groupBy("chosen").agg(F.min("node").alias("component"))
     return final.join(smallest, "chosen").select("node", "component")

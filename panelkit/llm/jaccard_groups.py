@@ -23,9 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.batches import id_and_text, text_slices
-from panelkit.llm.components import connected_components
+from panelkit.llm.components import connected_components, stored
 from panelkit.llm.shingles import mixed, shingle_sets
-from panelkit.session import materialize
 
 #: Least share of the union that two linked sets have in common, as a fraction.
 PART, WHOLE = 3, 4
@@ -220,7 +219,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     once, as one node.  Sets are compared by 32-bit token hashes.
     """
     docs = id_and_text(docs, id_col, text_col)
-    sketches = materialize(_sketches(docs))
+    sketches = stored(_sketches(docs))
     common = (
         sketches.select(F.explode("some").alias("token"))
         .groupBy("token")
@@ -231,19 +230,19 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .select("token")
         .toPandas()["token"]
     )
-    matrix_rows = materialize(_shared_only(_leading_tokens(docs, np.sort(common.to_numpy(np.int64).view(np.uint64)))))
+    matrix_rows = stored(_shared_only(_leading_tokens(docs, np.sort(common.to_numpy(np.int64).view(np.uint64)))))
 
     nodes = matrix_rows.select("node").distinct()
     one_each = sketches.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
-    partners = materialize(one_each.join(nodes, "node"))
+    partners = stored(one_each.join(nodes, "node"))
     texts = docs.join(partners.select("doc_id"), "doc_id", "left_semi")
-    sets = materialize(_sets(texts).dropDuplicates(["node"]))
+    sets = stored(_sets(texts).dropDuplicates(["node"]))
 
     keyed = partners.select("node", F.posexplode("keys").alias("which", "key"))
     crowded = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     # a key with very many sets is dealt out; its parts meet through the other keys and the matrix
     members = keyed.join(crowded, "key").withColumn("salt", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / 2000)))
-    links = materialize(_gather(members.join(sets, "node").select("key", "salt", "node", "tokens")))
+    links = stored(_gather(members.join(sets, "node").select("key", "salt", "node", "tokens")))
     groups = connected_components(links)
 
     labelled = (
@@ -251,7 +250,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .join(sets.select("node", "n"), "node")
         .select("token", "node", "n", F.coalesce("component", "node").alias("group"))
     )
-    labelled = materialize(labelled)
+    labelled = stored(labelled)
     matrix = labelled.groupBy("token", "group").agg(F.min("n").alias("least"))
     several = matrix.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1").select("token")
     matrix = matrix.join(several, "token").select("token", F.col("group").alias("other_group"), "least")
