@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.llm.decontaminate import find_benchmark_items
 from panelkit.llm.jaccard_groups import similar_documents
 from panelkit.llm.language_spans import fit_languages, identify_languages
 from panelkit.llm.packing import pack_documents
 from panelkit.llm.quality_gam import fit_quality, score_quality
+from panelkit.llm.repeated_text import remove_repeats
 from panelkit.llm.secret_scan import KINDS, labelled_strings, likelihood_ratios, scan_secrets
 from panelkit.llm.token_counts import count_tokens
 from panelkit.llm.url_rules import judge_urls, page_links
@@ -107,3 +109,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return similar_documents(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every place where a document holds a benchmark item, word for word or nearly so."""
+    return find_benchmark_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur elsewhere."""
+    left = remove_repeats(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
