@@ -137,6 +137,29 @@ def _shallow_tree(gradient: np.ndarray, weight: np.ndarray, splits: int, least:
     return out
 
 
+def _pair_tree(gradient: np.ndarray, weight: np.ndarray, least: float) -> np.ndarray:
+    """Leaf value per cell of a tree that cuts one measure, then each half by the other.
+
+    The first cut is the one whose halves are best cut in turn: an interaction
+    may not show in either measure alone.
+    """
+
+    def best_second_cut(g: np.ndarray, h: np.ndarray) -> np.ndarray:
+        left_g, left_h = g.cumsum(1), h.cumsum(1)
+        right_g, right_h = left_g[:, -1:] - left_g, left_h[:, -1:] - left_h
+        return (left_g**2 / (left_h + 1.0) + right_g**2 / (right_h + 1.0)).max(1)
+
+    leaf = np.zeros(gradient.shape)
+    cut = 0
+    if len(gradient) > 1:
+        above_g, above_h = gradient.cumsum(0)[:-1], weight.cumsum(0)[:-1]
+        below_g, below_h = gradient.sum(0) - above_g, weight.sum(0) - above_h
+        cut = int((best_second_cut(above_g, above_h) + best_second_cut(below_g, below_h)).argmax()) + 1
+    for rows in (slice(0, cut), slice(cut, None)):
+        leaf[rows] = _shallow_tree(gradient[rows].sum(0), weight[rows].sum(0), 1, least)
+    return leaf
+
+
 def fit_additive_model(
     values: np.ndarray,
     labels: np.ndarray,
@@ -191,12 +214,7 @@ def fit_additive_model(
             cell = bins[:, i] * table.shape[1] + bins[:, j]
             grid_g = np.bincount(cell, g, table.size).reshape(table.shape)
             grid_h = np.bincount(cell, h, table.size).reshape(table.shape)
-            # a tree over one measure, and under its halves one over the other
-            half = _shallow_tree(grid_g.sum(1), grid_h.sum(1), 1, least / 10)
-            leaf = np.zeros(table.shape)
-            for side in np.unique(half):
-                rows = half == side
-                leaf[rows] = _shallow_tree(grid_g[rows].sum(0), grid_h[rows].sum(0), 1, least / 10)
+            leaf = _pair_tree(grid_g, grid_h, least / 10)
             table += rate * leaf
             total += rate * leaf[bins[:, i], bins[:, j]]
     return model

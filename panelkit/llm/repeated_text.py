@@ -153,12 +153,17 @@ def _covered(surroundings: DataFrame) -> DataFrame:
 
     def solve(group: dict[tuple[bytes, bytes], list[tuple[int, int]]], out: list) -> None:
         pairs = list(group)
-        for (before, after), places in group.items():
+        # all matches of a place hold its anchor, so together they are one stretch
+        far = [[0, 0] for _ in pairs]
+        for i, ((before, after), places) in enumerate(group.items()):
             if len(places) > 1 and len(before) + len(after) >= LENGTH:
-                out.extend((row, at - len(before), at + len(after)) for row, at in places)
+                far[i] = [len(before), len(after)]
         if len(pairs) > 1:
-            for member, back, reach in matches([b for b, _ in pairs], [a for _, a in pairs]):
-                out.extend((row, at - back, at + reach) for row, at in group[pairs[member]])
+            for i, back, reach in matches([b for b, _ in pairs], [a for _, a in pairs]):
+                far[i] = [max(far[i][0], back), max(far[i][1], reach)]
+        for (back, reach), places in zip(far, group.values()):
+            if reach:
+                out.extend((row, at - back, at + reach) for row, at in places)
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, group = None, {}
