@@ -29,6 +29,8 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ORDINARY = r"[A-Za-z_-]{8,}"
 #: Candidates and samples hold the characters from + to z only.
 FIRST, SPAN = ord("+"), ord("z") - ord("+") + 1
+#: Samples of a first character that count as much as the overall share of the second.
+WEIGHT_OF_SINGLES = 8
 #: Documents that the samples are taken from, about; secrets are rare, words are not.
 DOCUMENTS_FOR_SECRETS = 20_000
 DOCUMENTS_FOR_WORDS = 1_000
@@ -98,8 +100,9 @@ def likelihood_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio (random to ordinary) of each pair of neighbouring characters.
 
     Only the counts per label and pair reach the driver: at most two for each
-    of the ``SPAN * SPAN`` pairs.  Every count starts at one half, so without
-    samples of both labels every ratio stays near 0 and nothing is reported.
+    of the ``SPAN * SPAN`` pairs.  After a character with few samples, a model
+    falls back on how common each character is overall.  Without samples of both
+    labels every ratio is 0 and nothing is reported.
     """
     pairs = F.transform(
         F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substring(F.col("value"), i, F.lit(2))
@@ -114,12 +117,18 @@ def likelihood_ratios(samples: DataFrame) -> list[float]:
     )
     logs = {}
     for label in (True, False):
-        counts = [[0.5] * SPAN for _ in range(SPAN)]
+        counts = [[0] * SPAN for _ in range(SPAN)]
         for row in rows:
             if row["random"] == label:
                 first, second = (ord(c) - FIRST for c in row["pair"])
                 counts[first][second] += row["count"]
-        logs[label] = [math.log(n / sum(line)) for line in counts for n in line]
+        single = [sum(line[c] for line in counts) + 0.5 for c in range(SPAN)]
+        usual = [n / sum(single) for n in single]
+        logs[label] = [
+            math.log((n + WEIGHT_OF_SINGLES * p) / (sum(line) + WEIGHT_OF_SINGLES))
+            for line in counts
+            for n, p in zip(line, usual)
+        ]
     if len({row["random"] for row in rows}) < 2:
         return [0.0] * (SPAN * SPAN)
     return [a - b for a, b in zip(logs[True], logs[False])]

@@ -116,9 +116,12 @@ def test_fingerprints(spark):
 
     prints = [merkle.fingerprint(merkle.merkle_tree(F.col(c))) for c in ("a", "b")]
     changed = merkle.changed_paragraphs(merkle.merkle_tree(F.col("a")), merkle.merkle_tree(F.col("b")))
-    df = spark.createDataFrame(rows, "a string, b string").select(merkle.likeness(*prints).alias("near"), changed.alias("at"))
+    df = spark.createDataFrame(rows, "a string, b string").select(
+        merkle.likeness(*prints).alias("near"), changed.alias("at"), (prints[0] == prints[1]).alias("same")
+    )
     got = df.collect()
-    assert [r.near for r in got[:5]] == [1.0, pytest.approx(5 / 6), 0.0, 1.0, 1.0] and got[5].near < 1
+    assert [r.near for r in got[:5]] == [1.0, pytest.approx(5 / 6), 0.0, 1.0, 1.0]
+    assert [r.same for r in got] == [True, False, False, True, True, False]
     assert [tuple(x) for x in got[1]["at"]] == [(1, 0)]
 
 
