@@ -60,7 +60,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
     factors = mixed(np.arange(1, GROUP_KEYS + 1, dtype=np.uint64)) | np.uint64(1)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 4 << 20):
+        for batch in text_slices(batches, 1 << 20):
             nodes, sizes, keys, some = [], [], [], []
             for tokens in shingle_sets(batch.column("text").to_pylist()):
                 sizes.append(len(tokens))
@@ -93,7 +93,7 @@ def _leading_tokens(docs: DataFrame, common: np.ndarray) -> DataFrame:
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, seen = shared.value, set()
-        for batch in text_slices(batches, 4 << 20):
+        for batch in text_slices(batches, 1 << 20):
             tokens, nodes, counts = [], [], []
             for own in shingle_sets(batch.column("text").to_pylist()):
                 node = set_hash(own)
@@ -149,7 +149,7 @@ def _sets(docs: DataFrame) -> DataFrame:
     """``node, n, tokens``: each set in full, as sorted 32-bit hashes."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 4 << 20):
+        for batch in text_slices(batches, 1 << 20):
             sets = shingle_sets(batch.column("text").to_pylist())
             packed = [(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays(
