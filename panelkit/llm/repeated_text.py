@@ -25,6 +25,8 @@ from panelkit.llm.shingles import mixed
 LENGTH = 200
 GRAM = 32
 BEFORE = LENGTH - GRAM
+#: Bytes searched for anchors at a time.
+SEGMENT = 1 << 20
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -41,8 +43,21 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the anchors of a text.
 
     An anchor is a run of ``GRAM`` bytes with the lowest hash within some string
-    of ``LENGTH`` bytes, so it depends on that string alone.
+    of ``LENGTH`` bytes, so it depends on that string alone.  A long text is
+    searched a segment at a time, each with all strings that touch it.
     """
+    places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for start in range(0, len(data), SEGMENT):
+        first = max(0, start - BEFORE)
+        at, found = _segment_anchors(data[first : start + SEGMENT + LENGTH])
+        at += first
+        own = (at >= start) & (at < start + SEGMENT)
+        places.append(at[own])
+        hashes.append(found[own])
+    return np.concatenate(places), np.concatenate(hashes)
+
+
+def _segment_anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     if len(data) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     grams = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)
@@ -92,7 +107,7 @@ def matches(before: list[bytes], after: list[bytes]) -> list[tuple[int, int, int
 
 def _anchor_rows(docs: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 4 << 20):
+        for batch in text_slices(batches, 1 << 20):
             places = [anchors(text.encode("utf-8", "replace")) for text in batch.column("text").to_pylist()]
             counts = [len(at) for at, _ in places]
             yield pa.RecordBatch.from_arrays(
