@@ -3,9 +3,11 @@
 A suffix array of every position would be many times the size of the corpus.  It
 is enough to sort the suffixes at anchors: positions chosen by their content such
 that every 200-byte string has one, at the same place wherever it occurs.
-Anchors that occur once are dropped at once.  The others are gathered by content,
-sorted with what precedes and follows them, and neighbours in that order show how
-far each match reaches.
+Anchors that occur once are dropped at once.  So are those whose surroundings,
+by their hash, are the same in several places: these match as far as a string can
+reach.  What is left, one place for each different surroundings, is gathered by
+anchor and sorted with what precedes and follows; neighbours in that order show
+how far each match reaches.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.batches import id_and_text, text_slices
@@ -39,39 +41,53 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:-rest], values[rest:]) if rest else values
 
 
-def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors of a text.
+def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions and hashes of the anchors of a text, and hashes of their surroundings.
 
     An anchor is a run of ``GRAM`` bytes with the lowest hash within some string
     of ``LENGTH`` bytes, so it depends on that string alone.  A long text is
     searched a segment at a time, each with all strings that touch it.
     """
-    places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    found = []
     for start in range(0, len(data), SEGMENT):
         first = max(0, start - BEFORE)
-        at, found = _segment_anchors(data[first : start + SEGMENT + LENGTH])
+        at, hashes, marks = _segment_anchors(data[first : start + SEGMENT + LENGTH])
         at += first
         own = (at >= start) & (at < start + SEGMENT)
-        places.append(at[own])
-        hashes.append(found[own])
-    return np.concatenate(places), np.concatenate(hashes)
+        found.append((at[own], hashes[own], marks[own]))
+    if not found:
+        found = [_segment_anchors(data)]
+    at, hashes, marks = (np.concatenate(column) for column in zip(*found))
+    return at, hashes, marks
+
 
+def _doubled(grams: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of runs twice as long as the ``width`` that ``grams`` stand for."""
+    spread = (grams ^ grams >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
+    return spread[:-width] * np.uint64(0xC2B2AE3D27D4EB4F) + spread[width:]
 
-def _segment_anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+
+def _segment_anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    grams = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    # zeros stand for what lies beyond the text, so its bytes count from 1
+    runs = np.zeros(BEFORE + len(data) + LENGTH, np.uint64)
+    runs[BEFORE:-LENGTH] = np.frombuffer(data, np.uint8)
+    runs[BEFORE:-LENGTH] += np.uint64(1)
     width = 1
     while width < GRAM:
-        spread = (grams ^ grams >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
-        grams = spread[:-width] * np.uint64(0xC2B2AE3D27D4EB4F) + spread[width:]
+        runs = _doubled(runs, width)
         width *= 2
-    grams = mixed(grams)
+    grams = mixed(runs[BEFORE : BEFORE + len(data) - GRAM + 1])
     lowest = _sliding(grams, BEFORE + 1, np.minimum)
     edge = np.zeros(BEFORE, np.uint64)
     highest = _sliding(np.concatenate([edge, lowest, edge]), BEFORE + 1, np.maximum)
     at = np.flatnonzero(highest == grams)
-    return at, grams[at]
+    while 2 * width <= BEFORE + LENGTH:
+        runs = _doubled(runs, width)
+        width *= 2
+    marks = mixed(runs[at]) * np.uint64(3) + runs[at + BEFORE + LENGTH - width]
+    return at, grams[at], marks
 
 
 def matches(before: list[bytes], after: list[bytes]) -> list[tuple[int, int, int]]:
@@ -108,41 +124,37 @@ def matches(before: list[bytes], after: list[bytes]) -> list[tuple[int, int, int
 def _anchor_rows(docs: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1 << 20):
-            places = [anchors(text.encode("utf-8", "replace")) for text in batch.column("text").to_pylist()]
-            counts = [len(at) for at, _ in places]
+            found = [anchors(text.encode("utf-8", "replace")) for text in batch.column("text").to_pylist()]
+            at, hashes, marks = (np.concatenate(column) for column in zip(*found))
+            rows = np.repeat(batch.column("row").to_numpy(), [len(places) for places, _, _ in found])
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate([h for _, h in places]).view(np.int64)),
-                    pa.array(np.repeat(batch.column("row").to_numpy(), counts)),
-                    pa.array(np.concatenate([at for at, _ in places]).astype(np.int32)),
-                ],
-                names=["anchor", "row", "at"],
+                [pa.array(hashes.view(np.int64)), pa.array(marks.view(np.int64)), pa.array(rows), pa.array(at.astype(np.int32))],
+                names=["anchor", "mark", "row", "at"],
             )
 
-    return docs.mapInArrow(find, "anchor long, row long, at int")
+    return docs.mapInArrow(find, "anchor long, mark long, row long, at int")
 
 
 def _recurring(rows: DataFrame) -> DataFrame:
-    """The rows whose anchor has another row, from rows sorted by anchor."""
+    """``anchor, row, at, whole`` of anchors that recur.
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None  # the last row so far, while its anchor has no other
-        known = None  # the anchor of the last row
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            anchor = batch.column("anchor").to_numpy()
-            same = anchor[1:] == anchor[:-1]
-            out = np.append(same, False) | np.append(known is not None and anchor[0] == known, same)
-            if held is not None and anchor[0] == known:
-                yield held
-            if out.any():
-                yield batch.filter(pa.array(out))
-            held = None if out[-1] else batch.slice(batch.num_rows - 1)
-            known = anchor[-1]
-
-    ordered = rows.repartition("anchor").sortWithinPartitions("anchor")
-    return ordered.mapInArrow(keep, "anchor long, row long, at int")
+    ``whole`` places share their surroundings with another place.  Of the
+    others, and of each surroundings that several places share, one row with
+    ``whole`` false stays to be compared with the anchor's other surroundings,
+    if it has any.
+    """
+    by_mark = Window.partitionBy("anchor").orderBy("mark")
+    everywhere = Window.partitionBy("anchor")
+    mark, before, after = F.col("mark"), F.lag("mark").over(by_mark), F.lead("mark").over(by_mark)
+    found = rows.select(
+        "anchor",
+        "row",
+        "at",
+        (before.eqNullSafe(mark) | after.eqNullSafe(mark)).alias("whole"),
+        (~before.eqNullSafe(mark) & (F.min(mark).over(everywhere) != F.max(mark).over(everywhere))).alias("differs"),
+    )
+    kinds = F.array_compact(F.array(F.when(F.col("whole"), F.lit(True)), F.when(F.col("differs"), F.lit(False))))
+    return found.where("whole OR differs").select("anchor", "row", "at", F.explode(kinds).alias("whole"))
 
 
 def _surroundings(docs: DataFrame) -> DataFrame:
@@ -166,19 +178,18 @@ def _surroundings(docs: DataFrame) -> DataFrame:
 def _covered(surroundings: DataFrame) -> DataFrame:
     """``row, start, end``: stretches that occur elsewhere too."""
 
-    def solve(group: dict[tuple[bytes, bytes], list[tuple[int, int]]], out: list) -> None:
-        pairs = list(group)
+    def solve(group: dict[tuple[bytes, bytes], tuple[int, int]], out: list) -> None:
+        if len(group) < 2:
+            return
+        places = list(group.values())
+        far: dict[int, tuple[int, int]] = {}
         # all matches of a place hold its anchor, so together they are one stretch
-        far = [[0, 0] for _ in pairs]
-        for i, ((before, after), places) in enumerate(group.items()):
-            if len(places) > 1 and len(before) + len(after) >= LENGTH:
-                far[i] = [len(before), len(after)]
-        if len(pairs) > 1:
-            for i, back, reach in matches([b for b, _ in pairs], [a for _, a in pairs]):
-                far[i] = [max(far[i][0], back), max(far[i][1], reach)]
-        for (back, reach), places in zip(far, group.values()):
-            if reach:
-                out.extend((row, at - back, at + reach) for row, at in places)
+        for i, back, reach in matches([b for b, _ in group], [a for _, a in group]):
+            most = far.get(i, (0, 0))
+            far[i] = max(most[0], back), max(most[1], reach)
+        for i, (back, reach) in far.items():
+            row, at = places[i]
+            out.append((row, at - back, at + reach))
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, group = None, {}
@@ -195,7 +206,7 @@ def _covered(surroundings: DataFrame) -> DataFrame:
                 if anchor != current:
                     solve(group, out)
                     current, group = anchor, {}
-                group.setdefault((before, after), []).append((row, at))
+                group[before, after] = row, at
             yield table(out)
         out = []
         solve(group, out)
@@ -216,9 +227,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     docs = id_and_text(docs, id_col, text_col).withColumn("row", F.xxhash64("doc_id", "text"))
     recurring = stored(_recurring(_anchor_rows(docs.select("row", "text"))))
-    places = recurring.distinct().groupBy("row").agg(F.collect_list(F.struct("anchor", "at")).alias("places"))
+    places = recurring.where("NOT whole").groupBy("row").agg(F.collect_list(F.struct("anchor", "at")).alias("places"))
     surroundings = _surroundings(docs.select("row", "text").join(places, "row"))
-    covered = stored(_covered(surroundings).distinct())
+    at = F.col("at")
+    whole = recurring.where("whole").select("row", F.greatest(at - BEFORE, F.lit(0)).alias("start"), (at + LENGTH).alias("end"))
+    covered = whole.union(_covered(surroundings))
     stretches = covered.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("stretches"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
