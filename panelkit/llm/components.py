@@ -26,11 +26,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``component`` is the smallest node reachable.  Nodes without an edge to
     another node, and null nodes, are not listed.
 
-    Randomised contraction: in each round every node joins the neighbour with
-    the lowest hash, if lower than its own, and the edges are rewritten to the
-    chosen nodes.  A round removes a constant share of the nodes whatever the
-    shape of the graph, so long chains take few rounds.  Hubs only enter
-    aggregations that combine before the shuffle and joins that Spark can split.
+    Contraction: in each round every node joins its lowest neighbour, if lower
+    than itself, and the edges are rewritten to the chosen nodes.  Every other
+    round compares the nodes themselves, which ends stars around a low node at
+    once; the rounds between compare fresh hashes and remove a constant share of
+    the nodes whatever the shape of the graph, so long chains take few rounds.
+    Hubs only enter aggregations that combine before the shuffle and joins that
+    Spark can split.
     The edges and choices of a round are stored, so a lost executor does
     not replay earlier rounds.
     """
@@ -40,13 +42,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     choices: list[DataFrame] = []
     while not edges.isEmpty():
         salt = F.lit(len(choices))
-        lowest = F.min(F.struct(F.xxhash64(salt, b).alias("rank"), b.alias("node"))).alias("low")
+        rank = (lambda node: node) if len(choices) % 2 == 0 else (lambda node: F.xxhash64(salt, node))
+        lowest = F.min(F.struct(rank(b).alias("rank"), b.alias("node"))).alias("low")
         choice = stored(
             edges.groupBy(a)
             .agg(lowest)
             .select(
                 a.alias("node"),
-                F.when(F.col("low.rank") < F.xxhash64(salt, a), F.col("low.node")).otherwise(a).alias("chosen"),
+                F.when(F.col("low.rank") < rank(a), F.col("low.node")).otherwise(a).alias("chosen"),
             )
         )
         choices.append(choice)

@@ -194,7 +194,7 @@ def _gather(members: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``src, dst`` whose sets link."""
+    """``src, dst``: the groups of each pair ``src_node, dst_node`` whose sets link."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,8 +203,8 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             yield batch.select(["src", "dst"]).filter(pa.array(good, pa.bool_()))
 
     return (
-        pairs.join(sets.select(F.col("node").alias("src"), F.col("tokens").alias("one")), "src")
-        .join(sets.select(F.col("node").alias("dst"), F.col("tokens").alias("other")), "dst")
+        pairs.join(sets.select(F.col("node").alias("src_node"), F.col("tokens").alias("one")), "src_node")
+        .join(sets.select(F.col("node").alias("dst_node"), F.col("tokens").alias("other")), "dst_node")
         .mapInArrow(check, "src long, dst long")
     )
 
@@ -260,22 +260,35 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     qualifying = (
         labelled.join(matrix, "token")
         .where(F.col("group") != F.col("other_group"))
-        .groupBy("node", "n", "other_group")
+        .groupBy("node", "n", "group", "other_group")
         .agg(F.count("*").alias("shared"), F.min("least").alias("least"))
         .where(F.col("shared") + unseen >= needed)
-        .select(F.col("node").alias("src"), F.col("n").alias("src_n"), "other_group")
+        .select(F.struct("node", "group").alias("one"), F.col("n").alias("src_n"), "other_group")
+    )
+    members = labelled.select(
+        F.struct("node", "group").alias("other"), F.col("n").alias("dst_n"), F.col("group").alias("other_group")
     )
-    members = labelled.select(F.col("node").alias("dst"), F.col("n").alias("dst_n"), F.col("group").alias("other_group"))
     opened = (
         qualifying.join(members.distinct(), "other_group")
         .where((F.col("src_n") * WHOLE >= F.col("dst_n") * PART) & (F.col("dst_n") * WHOLE >= F.col("src_n") * PART))
-        .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        .select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
         .distinct()
+        .select(
+            F.col("one.node").alias("src_node"),
+            F.col("other.node").alias("dst_node"),
+            F.col("one.group").alias("src"),
+            F.col("other.group").alias("dst"),
+        )
     )
-    classes = connected_components(links.union(_verified(opened, sets)))
-
-    named = sketches.select("doc_id", "n", "node").join(classes, "node", "left").withColumn(
-        "class", F.coalesce("component", "node")
+    # groups are connected already; only links between them are left to follow
+    merged = connected_components(_verified(opened, sets)).select(F.col("node").alias("group"), F.col("component").alias("class"))
+
+    named = (
+        sketches.select("doc_id", "n", "node")
+        .join(groups, "node", "left")
+        .withColumn("group", F.coalesce("component", "node"))
+        .join(merged, "group", "left")
+        .withColumn("class", F.coalesce("class", "group"))
     )
     smallest = named.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("smallest"))
     return named.join(smallest, "class", "left").select(
