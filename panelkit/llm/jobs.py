@@ -11,18 +11,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.decontaminate import find_benchmark_items
+from panelkit.llm.exact_copies import exact_copies
 from panelkit.llm.jaccard_groups import similar_documents
 from panelkit.llm.language_spans import fit_languages, identify_languages
 from panelkit.llm.packing import pack_documents
 from panelkit.llm.quality_gam import fit_quality, score_quality
 from panelkit.llm.repeated_text import remove_repeats
 from panelkit.llm.secret_scan import KINDS, labelled_strings, likelihood_ratios, scan_secrets
+from panelkit.llm.token_alignment import align_tokenizers
 from panelkit.llm.token_counts import count_tokens
 from panelkit.llm.url_rules import judge_urls, page_links
-from panelkit.llm.word_encoder import tokenizer_file
+from panelkit.llm.word_encoder import tokenizer_bytes, tokenizer_file
 from panelkit.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
 TOKEN_LIMIT = 2048
 SEQUENCE_TOKENS = 4096
 URL_RULES = {
@@ -120,3 +123,17 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur elsewhere."""
     left = remove_repeats(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the copy that stays, by texts equal without white space."""
+    return exact_copies(read_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a sentence-piece tokenizer cut every document, with a digest of the groups."""
+    byte_level, sentence_piece = ALIGNED_TOKENIZERS
+    docs = read_table(spark, folder, "documents")
+    aligned = align_tokenizers(docs, tokenizer_file(byte_level), tokenizer_bytes(sentence_piece))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")

@@ -20,13 +20,17 @@ CACHED_WORDS = 400_000
 LONGEST_CACHED_WORD = 64
 
 
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The text of a tokenizer file; the folder defaults to ``TOKENIZER_DIR``."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+def tokenizer_bytes(name: str, folder: str | None = None) -> bytes:
+    """The content of a tokenizer file; the folder defaults to ``TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
 
 
-def _byte_letters() -> dict[int, str]:
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    return tokenizer_bytes(name, folder).decode()
+
+
+def byte_letters() -> dict[int, str]:
     """Byte-level alphabet: printable bytes stand for themselves, others for U+0100 on."""
     own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     rest = [b for b in range(256) if b not in own]
@@ -52,7 +56,7 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._pieces = regex.compile(split["pattern"]["Regex"]).findall
-        self._letters = _byte_letters()
+        self._letters = byte_letters()
         self._merge = self.tokenizer.model.tokenize
 
     def ids(self, word: str) -> list[int]:
