@@ -31,7 +31,7 @@ SPACE = " \t-\r\x85\xa0  -     　"
 PLAIN_WORDS = re.compile("[ \n]+[^ \n]*").findall
 OTHER_SPACE = re.compile(f"[{SPACE.replace(' ', '', 1)}]".replace("\t-\r", "\t\v\f\r")).search
 WORD_STARTS = re.compile(f"(?<=[^{SPACE}])(?=[ \n])")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 CACHED_LETTERS = 8 << 20
 #: Vectors are added up in so many tasks, then in fewer.
 TREE = (64, 8, 1)
@@ -142,7 +142,7 @@ class WordTable:
     """Words met so far with their alignment, in rows; a word is aligned once.
 
     Once it holds ``CACHED_WORDS`` words or ``CACHED_LETTERS`` letters it is to
-    be replaced by a new one, so a worker's memory stays bounded.
+    be replaced by its ``frequent`` part, so a worker's memory stays bounded.
     """
 
     def __init__(self, tokenizers: TokenizerPair, pairs: PerfectHash):
@@ -154,11 +154,27 @@ class WordTable:
         self.n_tokens = np.zeros((0, 2), np.int64)
         self.n_links = np.zeros(0, np.int64)
         self.links = np.zeros(0, np.int64)  # places in the vectors, of all rows one after the other
+        self._uses = np.zeros(0, np.int64)
 
     @property
     def full(self) -> bool:
         return len(self._rows) > CACHED_WORDS or self._letters > CACHED_LETTERS
 
+    def frequent(self) -> WordTable:
+        """A table of the words met more than once, if these are few enough to leave it room."""
+        table = WordTable(self.tokenizers, self._pairs)
+        words = list(self._rows)
+        keep = (self._uses > 1) & ~self.lost
+        letters = sum(map(len, compress(words, keep)))
+        if keep.sum() > CACHED_WORDS // 2 or letters > CACHED_LETTERS // 2:
+            return table
+        table._add(list(compress(words, keep)))
+        table.groups = list(compress(self.groups, keep))
+        table.n_tokens, table.n_links = self.n_tokens[keep], self.n_links[keep]
+        table.links = self.links[np.repeat(keep, self.n_links)]
+        table._uses = self._uses[keep] // 4
+        return table
+
     def _learn(self, words: list[str]) -> None:
         a, b = self.tokenizers.encoded(words)
         if not self.tokenizers.gives_back(words, a, b):
@@ -189,6 +205,9 @@ class WordTable:
         if new := set(words).difference(self._rows):
             self._learn(list(new))
         rows = np.fromiter(map(self._rows.__getitem__, words), np.int64, len(words))
+        uses = np.bincount(rows, minlength=len(self.groups))
+        uses[: len(self._uses)] += self._uses
+        self._uses = uses
         lost = self.lost[rows]
         if lost.any():
             text = np.repeat(np.arange(len(sizes)), sizes)
@@ -208,7 +227,7 @@ def _worker_table(files: tuple[str, bytes], pairs: PerfectHash) -> WordTable:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
         table = _WORKER[key] = WordTable(TokenizerPair(*files), pairs)
     elif table.full:
-        table = _WORKER[key] = WordTable(table.tokenizers, pairs)
+        table = _WORKER[key] = table.frequent()
     return table
 
 
