@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions import col
@@ -70,3 +70,30 @@ def outer_merge(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """
     keys = list(keys)
     return reduce(lambda a, b: a.join(b, on=keys, how="full"), frames)
+
+
+def last_before(
+    df: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add ``name``: the last non-NULL ``value`` on an earlier row of the same ``keys``.
+
+    ``block`` cuts each key's rows, in the order of ``order``, into consecutive
+    parts.  Tasks sort single parts, and what a part hands on is found from one
+    row for each, so a key with very many rows is not left to one task.
+    """
+    part = [*keys, "__block"]
+    rows = df.withColumns({"__block": block, "__value": value})
+    place = F.struct(*[col(c) for c in order])
+    parts = rows.groupBy(*[col(c) for c in part]).agg(
+        F.max_by("__value", F.when(F.col("__value").isNotNull(), place)).alias("__last")
+    )
+    over_parts = Window.partitionBy(*[col(c) for c in keys]).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.withColumn("__carried", F.last("__last", ignorenulls=True).over(over_parts)).drop("__last")
+    within = Window.partitionBy(*[col(c) for c in part]).orderBy(*[col(c) for c in order])
+    near = F.last("__value", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        rows.withColumn("__near", near)
+        .join(carried, part)
+        .withColumn(name, F.coalesce("__near", "__carried"))
+        .select(*[col(c) for c in df.columns], name)
+    )

@@ -9,7 +9,9 @@ a cluster:
   under ``spark.checkpoint.dir``);
 * ``panelkit.jdbc.url`` and ``panelkit.jdbc.table``: the relational panel
   table (default: an in-memory Derby database private to the Spark process,
-  table ``country_panel``).
+  table ``country_panel``);
+* ``panelkit.jdbc.user`` and ``panelkit.jdbc.password``: who connects, apart
+  from the address.
 """
 
 from __future__ import annotations
@@ -19,13 +21,18 @@ from pyspark.sql import functions as F
 
 from panelkit.functions import col
 from panelkit.operators import clean, columns, quality, ranking, reshape
+from panelkit.operators.names import contained_names
 from panelkit.operators.quality import reject_reasons
+from panelkit.operators.revisions import changed_measures, count_revisions
 from panelkit.plans import panel as plan
 from panelkit.session import materialize, run_folder
 from panelkit.sources import jdbc
 from panelkit.sources import tables as src
 from panelkit.sources.csv import csv_scan, csv_sink
+from panelkit.sources.downloads import LINE_ORDER, read_downloads
 from panelkit.vocabulary import (
+    INDICATOR_FILE_COLUMNS,
+    KEPT_SERIES,
     KEY,
     MEASURE_COLUMNS,
     PANEL_COLUMNS,
@@ -34,6 +41,7 @@ from panelkit.vocabulary import (
     PANEL_TABLE_SCHEMA,
     PLACEHOLDERS,
     REGRESSION_TARGET,
+    SPENDING_FILE_COLUMNS,
     WIDE_MEASURES,
 )
 
@@ -56,6 +64,12 @@ def panel_table_target(spark: SparkSession) -> tuple[str, str]:
     return url, table
 
 
+def panel_table_login(spark: SparkSession) -> dict[str, str]:
+    """User and password for the panel table's database, as far as they are set."""
+    found = {name: spark.conf.get(f"panelkit.jdbc.{name}", None) for name in ("user", "password")}
+    return {name: value for name, value in found.items() if value}
+
+
 def _sources(spark: SparkSession, folder: str):
     return (
         src.spending_wide(spark, folder),
@@ -90,14 +104,19 @@ def write_panel_table(panel: DataFrame, url: str, table: str) -> None:
     so a large cluster does not swamp the database.
     """
     writers = int(panel.sparkSession.conf.get("panelkit.jdbc.writers", "16"))
+    login = panel_table_login(panel.sparkSession)
     jdbc.jdbc_sink(
-        panel.select(*PANEL_COLUMNS), url, table, PANEL_TABLE_COLUMN_TYPES, num_partitions=writers
+        panel.select(*PANEL_COLUMNS), url, table, PANEL_TABLE_COLUMN_TYPES, login, num_partitions=writers
     )
 
 
-def read_panel_table(spark: SparkSession, url: str, table: str) -> DataFrame:
-    """Read the relational panel table with its declared schema."""
-    return jdbc.jdbc_scan(spark, url, table, custom_schema=PANEL_TABLE_READ_SCHEMA)
+def read_panel_table(
+    spark: SparkSession, url: str, table: str, predicates: list[str] | None = None
+) -> DataFrame:
+    """Read the relational panel table with its declared schema, one task for each predicate."""
+    return jdbc.jdbc_scan(
+        spark, url, table, panel_table_login(spark), PANEL_TABLE_READ_SCHEMA, predicates=predicates
+    )
 
 
 def load_panel(
@@ -107,18 +126,28 @@ def load_panel(
     url: str | None = None,
     table: str | None = None,
 ) -> DataFrame:
-    """Build the panel once and load it everywhere it goes.
+    """Build the panel from the stored tables and load it everywhere it goes.
+
+    Running it again over the same destinations replaces the export, the
+    rejects and the table; it never appends.  Returns the panel (doubles).
+    """
+    return load_joined(plan.joined_sources(*_sources(spark, folder)), export_path, url, table)
+
+
+def load_joined(
+    joined: DataFrame, export_path: str | None = None, url: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Filter, type and load joined source rows; return the panel.
 
     The joined rows are checkpointed to the shared folder first, so the
     pivot and join run once for the panel, its rejects and both sinks, and a
     lost executor does not replay them.  Writes the CSV export and the
-    rejected rows beside it, then replaces the database table.  Running it
-    again over the same destinations replaces all three; it never appends.
-    Returns the panel (doubles).
+    rejected rows beside it, then replaces the database table.
     """
+    spark = joined.sparkSession
     export_path = export_path or output_dir(spark, "panel")
     default_url, default_table = panel_table_target(spark)
-    joined = materialize(plan.joined_sources(*_sources(spark, folder)))
+    joined = materialize(joined)
     panel = plan.typed_panel(joined)
     export_panel(panel, f"{export_path}/panel")
     rejects = reject_reasons(joined, PANEL_COLUMNS, KEY, PLACEHOLDERS)
@@ -127,6 +156,28 @@ def load_panel(
     return panel
 
 
+def load_panel_from_files(
+    spark: SparkSession,
+    spending_files: str,
+    indicator_files: str,
+    aliases: DataFrame,
+    excluded: DataFrame,
+    export_path: str | None = None,
+    url: str | None = None,
+    table: str | None = None,
+) -> DataFrame:
+    """Build and load the panel from delimited files as they were downloaded.
+
+    ``spending_files`` and ``indicator_files`` are files or folders of files
+    with a header line.  Where a territory's series has several values, the first in the
+    files counts, the files taken in the order of their names.
+    """
+    spending = read_downloads(spark, spending_files, SPENDING_FILE_COLUMNS)
+    rows = read_downloads(spark, indicator_files, INDICATOR_FILE_COLUMNS)
+    joined = plan.joined_sources(spending.drop(*LINE_ORDER), rows, aliases, excluded, LINE_ORDER)
+    return load_joined(joined, export_path, url, table)
+
+
 def build_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Build, export and load the panel; return its rows as doubles."""
     return load_panel(spark, folder)
@@ -268,6 +319,24 @@ def spending_without_indicators(spark: SparkSession, folder: str) -> DataFrame:
     return plan.unmatched_entities(*_sources(spark, folder))
 
 
+def suggested_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """New name rules to consider: unmatched spending names and indicator names that share their words."""
+    unmatched = spending_without_indicators(spark, folder).select(KEY)
+    spending = src.spending_wide(spark, folder).select(KEY)
+    unused = standardized_indicator_names(spark, folder).join(spending, KEY, "left_anti").select("original_name")
+    return contained_names(unused, unmatched)
+
+
+def revised_values(spark: SparkSession, folder: str) -> DataFrame:
+    """How often downloads revised each territory's series, and which download the panel took."""
+    return count_revisions(src.indicator_rows(spark, folder), [name for name, _, _ in KEPT_SERIES])
+
+
+def panel_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures that differ between the panel loaded before and the one built now."""
+    return changed_measures(src.country_panel(spark, folder), panel_of(spark, folder), KEY, MEASURE_COLUMNS)
+
+
 def repeated_names(spark: SparkSession, folder: str) -> DataFrame:
     """Names occurring more than once in spending, cleaned indicators or the panel."""
     spending = quality.occurrences(src.spending_wide(spark, folder), KEY, "spending")

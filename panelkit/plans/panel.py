@@ -42,21 +42,22 @@ def indicator_side(
     aliases: DataFrame,
     excluded: DataFrame,
     series: Sequence[tuple[str, str, str]] = (*KEPT_SERIES, POVERTY_SERIES),
+    order_by: Sequence[str] = INDICATOR_ORDER,
 ) -> DataFrame:
     """Indicator extracts to one row per territory name, names cleaned.
 
-    Each cell is the first non-NULL value of the series in (extract_id,
-    line_no) order.  Series outside ``series`` (misspelt names included) are
+    Each cell is the first non-NULL value of the series in the order of the
+    ``order_by`` columns.  Series outside ``series`` (misspelt names included) are
     ignored.  Only the columns this needs are read from the extracts.
     """
     columns = {name: out for name, _, out in series}
     wide = pivot_series(
-        rows.select("country_name", "series_name", "yr2023", *INDICATOR_ORDER),
+        rows.select("country_name", "series_name", "yr2023", *order_by),
         key="country_name",
         series="series_name",
         value="yr2023",
         columns=columns,
-        order_by=INDICATOR_ORDER,
+        order_by=order_by,
     ).withColumnRenamed("country_name", KEY)
     return exclude_entities(map_aliases(wide, KEY, aliases), KEY, excluded)
 
@@ -68,14 +69,19 @@ def spending_side(spending: DataFrame, excluded: DataFrame) -> DataFrame:
 
 
 def joined_sources(
-    spending: DataFrame, rows: DataFrame, aliases: DataFrame, excluded: DataFrame
+    spending: DataFrame,
+    rows: DataFrame,
+    aliases: DataFrame,
+    excluded: DataFrame,
+    order_by: Sequence[str] = INDICATOR_ORDER,
 ) -> DataFrame:
     """Spending rows left-joined to indicator rows, poverty dropped, still text.
 
     The poverty column is dropped right after the join; Catalyst then prunes
     its aggregate from the pivot, so it costs nothing to compute.
     """
-    joined = left_enrich(spending_side(spending, excluded), indicator_side(rows, aliases, excluded), KEY)
+    indicators = indicator_side(rows, aliases, excluded, order_by=order_by)
+    joined = left_enrich(spending_side(spending, excluded), indicators, KEY)
     return drop_columns(joined, [POVERTY_SERIES[2]]).select(*PANEL_COLUMNS)
 
 

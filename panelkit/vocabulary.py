@@ -46,6 +46,14 @@ SHEET_TO_WIDE = {s: w for s, w, _ in SPENDING_SHEETS}
 WIDE_MEASURES = [w for _, w, _ in SPENDING_SHEETS]
 WIDE_TO_PANEL = {w: p for _, w, p in SPENDING_SHEETS}
 
+# Headers of the sources as downloaded to delimited files, and what the jobs call them.
+SPENDING_FILE_COLUMNS = {"Country": "country"} | SHEET_TO_WIDE
+INDICATOR_FILE_COLUMNS = {
+    "Country Name": "country_name",
+    "Series Name": "series_name",
+    "2023 [YR2023]": "yr2023",
+}
+
 # The cell text that marks a sheet's header row.
 HEADER_MARKER = "Country"
 
