@@ -119,6 +119,21 @@ def read_panel_table(
     )
 
 
+def read_panel_in_parts(panel: DataFrame, url: str, table: str) -> DataFrame:
+    """Read the panel table just loaded from ``panel`` over several connections.
+
+    ``panelkit.jdbc.readers`` (default 16) ranges of names are read at once.  They
+    are cut at some of the panel's names; which ones only decides how even the
+    parts are.
+    """
+    spark = panel.sparkSession
+    readers = int(spark.conf.get("panelkit.jdbc.readers", "16"))
+    some = panel.select(KEY).distinct().orderBy(F.xxhash64(KEY)).limit(64 * readers)
+    names = sorted(row[0] for row in some.collect())
+    cuts = names[len(names) // readers :: max(1, len(names) // readers)][: readers - 1]
+    return read_panel_table(spark, url, table, jdbc.text_ranges(KEY, cuts))
+
+
 def load_panel(
     spark: SparkSession,
     folder: str,

@@ -11,6 +11,8 @@ is repartitioned and repeated names always fall on the same side.
 
 from __future__ import annotations
 
+import math
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
@@ -20,14 +22,19 @@ from pyspark.sql import types as T
 
 from panelkit.models import bands, forest, regression, split
 from panelkit.operators import columns, ranking
+from panelkit.plans import loading, workbooks
+from panelkit.plans.panel import joined_sources
 from panelkit.session import materialize
 from panelkit.sources import tables as src
 from panelkit.vocabulary import (
     BAND_LABEL,
     BAND_SOURCE,
     CLASSIFICATION_FEATURES,
+    FOREST_GRID,
     KEY,
+    PANEL_COLUMNS,
     PANEL_SCHEMA,
+    PANEL_TABLE_SCHEMA,
     REGRESSION_FEATURES,
     REGRESSION_TARGET,
 )
@@ -47,26 +54,24 @@ SUMMARY_SCHEMA = T.StructType(
 # ---------------------------------------------------------------- prepared rows
 
 
-MODEL_COLUMNS = [KEY, REGRESSION_TARGET, *REGRESSION_FEATURES]
-
-
-def prepare(panel: DataFrame, complete_only: bool = False) -> DataFrame:
+def prepare(panel: DataFrame, complete_only: bool = False, banded: bool = True) -> DataFrame:
     """Panel as doubles with band, split side and fold; checkpointed once.
 
-    With ``complete_only``, rows missing the key, target or a feature are
-    left out first (a freshly loaded panel can hold NULL measures where
-    spending text was not a number); otherwise such a row fails the fits.
+    With ``complete_only``, rows that lack any measure are left out first (a
+    freshly loaded panel can hold NULL measures where spending text was not a
+    number); otherwise such a row fails the fits.  A regression needs no bands.
     """
-    typed = columns.conform_schema(panel, PANEL_SCHEMA)
+    rows = columns.conform_schema(panel, PANEL_SCHEMA)
     if complete_only:
-        typed = typed.na.drop(how="any", subset=MODEL_COLUMNS)
-    banded = bands.with_bands(typed, BAND_SOURCE, BAND_LABEL)
-    sided = banded.withColumn("split", split.split_label(KEY))
+        rows = rows.na.drop(how="any", subset=PANEL_COLUMNS)
+    if banded:
+        rows = bands.with_bands(rows, BAND_SOURCE, BAND_LABEL)
+    sided = rows.withColumn("split", split.split_label(KEY))
     return materialize(split.with_folds(sided, KEY))
 
 
-def prepared_panel(spark: SparkSession, folder: str) -> DataFrame:
-    return prepare(src.country_panel(spark, folder))
+def prepared_panel(spark: SparkSession, folder: str, banded: bool = True) -> DataFrame:
+    return prepare(src.country_panel(spark, folder), banded=banded)
 
 
 def _sides(prepared: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -153,13 +158,13 @@ def run_regression(prepared: DataFrame, tune: bool = True) -> RegressionStudy:
 
 
 def baseline_regression_terms(spark: SparkSession, folder: str) -> DataFrame:
-    study = run_regression(prepared_panel(spark, folder), tune=False)
+    study = run_regression(prepared_panel(spark, folder, banded=False), tune=False)
     rows = regression.terms(study.baseline, REGRESSION_FEATURES)
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
 def baseline_regression_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return run_regression(prepared_panel(spark, folder), tune=False).baseline_scores
+    return run_regression(prepared_panel(spark, folder, banded=False), tune=False).baseline_scores
 
 
 def baseline_regression_rmse(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +188,7 @@ def _ranked(spark, rows, score_name: str) -> DataFrame:
 
 def ranked_baseline_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline coefficients ranked by signed value (not a measure of influence)."""
-    study = run_regression(prepared_panel(spark, folder), tune=False)
+    study = run_regression(prepared_panel(spark, folder, banded=False), tune=False)
     rows = regression.terms(study.baseline, REGRESSION_FEATURES, with_intercept=False)
     return _ranked(spark, rows, "coefficient")
 
@@ -200,16 +205,32 @@ def _regression_search_frame(spark, study: RegressionStudy) -> DataFrame:
 
 
 def regression_search(spark: SparkSession, folder: str) -> DataFrame:
-    study = run_regression(prepared_panel(spark, folder))
+    study = run_regression(prepared_panel(spark, folder, banded=False))
     return _regression_search_frame(spark, study)
 
 
 def tuned_regression_coefficients(spark: SparkSession, folder: str) -> DataFrame:
-    study = run_regression(prepared_panel(spark, folder))
+    study = run_regression(prepared_panel(spark, folder, banded=False))
     rows = regression.terms(study.search.bestModel, REGRESSION_FEATURES, with_intercept=False)
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
+def predicted_new_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Spending per head of the panel built now, as the panel loaded before would predict it.
+
+    The baseline regression is fitted on the loaded panel and stored under the
+    output folder; the stored model then scores every new row.  A row that lacks
+    a feature gets no prediction, one that lacks only the actual value does.
+    """
+    fitted = run_regression(prepared_panel(spark, folder, banded=False), tune=False).baseline
+    path = f"{loading.output_dir(spark, 'models')}/regression-{uuid.uuid4().hex[:12]}"
+    fitted.save(path)
+    model = regression.load_model(path)
+    panel = columns.conform_schema(loading.panel_of(spark, folder), PANEL_TABLE_SCHEMA)
+    scored = regression.score_complete(model, columns.conform_schema(panel, PANEL_SCHEMA), REGRESSION_FEATURES)
+    return scored.select(KEY, REGRESSION_TARGET, F.col(regression.PREDICTION).alias(f"pred_{REGRESSION_TARGET}"))
+
+
 def _regression_params(study: RegressionStudy) -> list[tuple[str, str]]:
     lr = study.search.bestModel.stages[-1]
     return [
@@ -284,6 +305,34 @@ def _forest_params(study: ForestStudy) -> list[tuple[str, str]]:
     ]
 
 
+def forest_without_each_feature(spark: SparkSession, folder: str) -> DataFrame:
+    return ablation(spark, run_forest(prepared_panel(spark, folder)))
+
+
+def ablation(spark: SparkSession, study: ForestStudy) -> DataFrame:
+    """What each feature adds to the tuned forest: accuracy with all features and without this one.
+
+    ``correlation`` is the feature's with the measure that the bands are cut from,
+    over all panel rows; NULL if either never changes.
+    """
+    train, test = _sides(study.prepared)
+    best = study.search.bestModel.stages[-1]
+    setting = {name: best.getOrDefault(name) for name in FOREST_GRID}
+
+    def accuracy(model) -> float:
+        return _first(forest.accuracy(forest.predict_bands(model, test), BAND_LABEL, "predicted"), "accuracy")
+
+    related = study.prepared.agg(*[F.corr(f, BAND_SOURCE).alias(f) for f in CLASSIFICATION_FEATURES]).first()
+    with_all = accuracy(study.search.bestModel)
+    rows = []
+    for feature in CLASSIFICATION_FEATURES:
+        others = [f for f in CLASSIFICATION_FEATURES if f != feature]
+        without = accuracy(forest.fit_random_forest(train, others, BAND_LABEL, **setting))
+        known = related[feature] is not None and not math.isnan(related[feature])
+        rows.append((feature, related[feature] if known else None, with_all, without))
+    return spark.createDataFrame(rows, "feature string, correlation double, accuracy_all double, accuracy_without double")
+
+
 def winning_settings(spark: SparkSession, folder: str) -> DataFrame:
     prepared = prepared_panel(spark, folder)
     rows = [("regression", n, v) for n, v in _regression_params(run_regression(prepared))]
@@ -345,17 +394,15 @@ def summarize(spark: SparkSession, prepared: DataFrame) -> DataFrame:
 
 def study_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Both studies' results, written as a table beside the other outputs."""
-    from panelkit.plans.loading import output_dir
-
     summary = summarize(spark, prepared_panel(spark, folder))
-    path = f"{output_dir(spark, 'studies')}/study_summary"
+    path = f"{loading.output_dir(spark, 'studies')}/study_summary"
     summary.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def regression_study(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, tune and explain the regression; its part of the study table."""
-    return regression_summary(spark, run_regression(prepared_panel(spark, folder)))
+    return regression_summary(spark, run_regression(prepared_panel(spark, folder, banded=False)))
 
 
 def classification_study(spark: SparkSession, folder: str) -> DataFrame:
@@ -364,28 +411,18 @@ def classification_study(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def annual_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The yearly run end to end.
+    """The yearly run end to end; returns the stored report of both studies.
 
-    Consolidates the workbooks, builds and loads the panel (CSV export and
-    database table), runs both studies on the table just loaded, and stores
-    the study table.  A ``load`` section records the row counts of the new
-    panel, of the previously loaded panel and of the consolidated workbooks.
+    Consolidates the workbooks, builds the panel from their rows and loads it
+    (CSV export and database table), then runs both studies on the table just
+    loaded.  Rows with a NULL measure are loaded but not modelled.
     """
-    from panelkit.plans import loading, workbooks
-
     out = loading.output_dir(spark, "annual-refresh")
-    consolidated = workbooks.consolidate_workbooks(spark, folder, f"{out}/spending_wide")
+    spending = workbooks.consolidate_workbooks(spark, folder, f"{out}/spending_wide").drop("workbook")
+    rules = src.name_aliases(spark, folder), src.excluded_entities(spark, folder)
+    joined = joined_sources(spending, src.indicator_rows(spark, folder), *rules)
     url, table = loading.panel_table_target(spark)
-    loading.load_panel(spark, folder, out, url, table)
-    loaded = loading.read_panel_table(spark, url, table)
-    prepared = prepare(loaded, complete_only=True)
-    summary = summarize(spark, prepared)
-    counts = [
-        ("panel", "load", "new_panel_rows", None, float(loaded.count()), table),
-        ("panel", "load", "modelled_rows", None, float(prepared.count()), None),
-        ("panel", "load", "previous_panel_rows", None, float(src.country_panel(spark, folder).count()), None),
-        ("panel", "load", "workbook_rows", None, float(consolidated.count()), None),
-    ]
-    report = summary.unionByName(spark.createDataFrame(counts, SUMMARY_SCHEMA))
+    panel = loading.load_joined(joined, out, url, table)
+    report = summarize(spark, prepare(loading.read_panel_in_parts(panel, url, table), complete_only=True))
     report.write.mode("overwrite").parquet(f"{out}/study_summary")
     return spark.read.parquet(f"{out}/study_summary")

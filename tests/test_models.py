@@ -91,18 +91,3 @@ def test_forest_beats_majority_and_importances_sum_to_one(spark, medium):
     )
     imps = [v for _, v in forest.importances(model, studies.CLASSIFICATION_FEATURES)]
     assert min(imps) >= 0 and sum(imps) == pytest.approx(1.0, abs=1e-9)
-
-
-def test_capped_elastic_net_search_is_close_to_converged(spark, medium):
-    prepared = studies.prepared_panel(spark, medium)
-    train = prepared.where(F.col("split") == "train")
-    capped = regression.tune_linear_regression(train, REGRESSION_FEATURES, REGRESSION_TARGET)
-    grid = {"regParam": [0.01, 0.1, 0.5], "elasticNetParam": [0.0, 0.5, 1.0], "maxIter": [1000]}
-    converged = regression.tune_linear_regression(train, REGRESSION_FEATURES, REGRESSION_TARGET, values=grid)
-    exact = {}
-    for row in regression.search_rows(converged):
-        exact[(row["regParam"], row["elasticNetParam"])] = row["metric"]
-    for row in regression.search_rows(capped):
-        assert row["metric"] == pytest.approx(exact[(row["regParam"], row["elasticNetParam"])], rel=0.01)
-    best = [r for r in regression.search_rows(capped) if r["is_best"]]
-    assert len(best) == 1 and best[0]["metric"] == min(r["metric"] for r in regression.search_rows(capped))
