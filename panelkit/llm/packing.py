@@ -9,6 +9,7 @@ drawn from buckets of equal length.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -57,8 +58,10 @@ def pack_documents(
         word_ids = worker_cache(shared.value, "id_bytes")
         for batch in text_slices(batches, 4 << 20):
             rows, starts, lengths, totals, pieces = [], [], [], [], []
-            for row, text in enumerate(batch.column("text").to_pylist()):
-                ids = b"".join(map(word_ids.__getitem__, words_of(text))) + end
+            texts = [words_of(text) for text in batch.column("text").to_pylist()]
+            word_ids.learn(chain.from_iterable(texts))
+            for row, words in enumerate(texts):
+                ids = b"".join(map(word_ids.__getitem__, words)) + end
                 at, total = 0, len(ids) // 4
                 for length in piece_lengths(total, longest):
                     rows.append(row)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,8 +29,8 @@ def frequent_word_lengths(definition: str) -> dict[str, int]:
     words = [
         w.removesuffix(end) for w in model["vocab"] if end and w.endswith(end) and w.removesuffix(end).isalpha()
     ]
-    length = WordEncoder(definition).length
-    return {w: length(w) for w in words if w.isascii()}
+    words = [w for w in words if w.isascii()]
+    return dict(zip(words, WordEncoder(definition).length(words)))
 
 
 def count_tokens(
@@ -49,14 +50,13 @@ def count_tokens(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, frequent = shared.value
         rare = worker_cache(definition, "length")
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, 4 << 20):
             texts = batch.column("text").to_pylist()
-            tokens = []
-            for text in texts:
-                words = words_of(text)
-                known = [frequent.get(word) for word in words]
-                missed = [w for w, n in zip(words, known) if n is None]
-                tokens.append(sum(filter(None, known)) + sum(map(rare.__getitem__, missed)))
+            words = [words_of(text) for text in texts]
+            known = [list(map(frequent.get, own)) for own in words]
+            missed = [[w for w, n in zip(own, found) if n is None] for own, found in zip(words, known)]
+            rare.learn(chain.from_iterable(missed))
+            tokens = [sum(filter(None, found)) + sum(map(rare.__getitem__, own)) for found, own in zip(known, missed)]
             sizes = [len(text.encode()) for text in texts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(tokens, pa.int64())],

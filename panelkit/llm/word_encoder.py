@@ -11,9 +11,8 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-import regex
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 400_000
@@ -41,9 +40,7 @@ class WordEncoder:
     """Token ids of single words, exactly as the tokenizer gives them in a text.
 
     The tokenizer must lower-case, split by a pattern that never crosses white
-    space and add no space of its own; anything else is refused.  Printable
-    Latin words go straight to the merge rules; all other words (special
-    strings, other scripts, control characters) are encoded by the library.
+    space and add no space of its own; anything else is refused.
     """
 
     def __init__(self, definition: str):
@@ -55,48 +52,45 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._pieces = regex.compile(split["pattern"]["Regex"]).findall
-        self._letters = byte_letters()
-        self._merge = self.tokenizer.model.tokenize
-
-    def ids(self, word: str) -> list[int]:
-        if word.isprintable() and "<|" not in word and max(word, default="") < "ɐ":
-            return [
-                token.id
-                for piece in self._pieces(word.lower())
-                for token in self._merge(piece.encode().decode("latin-1").translate(self._letters))
-            ]
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
-
-    def id_bytes(self, word: str) -> bytes:
+
+    def ids(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word, encoded together."""
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def id_bytes(self, words: list[str]) -> list[bytes]:
         """The ids as little-endian unsigned 32-bit integers."""
-        return array("I", self.ids(word)).tobytes()
+        return [array("I", ids).tobytes() for ids in self.ids(words)]
 
-    def length(self, word: str) -> int:
-        return len(self.ids(word))
+    def length(self, words: list[str]) -> list[int]:
+        return list(map(len, self.ids(words)))
 
 
 class WordCache(dict):
-    """A word's value, computed on first use and kept in two generations.
+    """Values of words, computed together for the words of a slice and kept in two generations.
 
     When the young generation is full it becomes the old one, so words in use
     survive and the worker's memory stays bounded whatever the vocabulary.
     """
 
-    def __init__(self, value: Callable[[str], object], words: int = CACHED_WORDS):
+    def __init__(self, values: Callable[[list[str]], list], words: int = CACHED_WORDS):
         super().__init__()
-        self._value, self._half, self._old = value, words // 2, {}
-
-    def __missing__(self, word: str):
-        value = self._old.get(word)
-        if value is None:
-            value = self._value(word)
-        if len(word) <= LONGEST_CACHED_WORD:
-            if len(self) >= self._half:
-                self._old = dict(self)
-                self.clear()
-            self[word] = value
-        return value
+        self._values, self._half, self._old, self._long = values, words // 2, {}, []
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Make sure that all of these words are in the cache."""
+        for word in self._long:
+            self.pop(word, None)
+        needed = set(words)
+        new = needed.difference(self)
+        if len(self) + len(new) > self._half:
+            self._old = dict(self)
+            self.clear()
+            new = needed
+        known = new.intersection(self._old)
+        self.update((word, self._old[word]) for word in known)
+        fresh = list(new - known)
+        self.update(zip(fresh, self._values(fresh)))
+        self._long = [word for word in fresh if len(word) > LONGEST_CACHED_WORD]
 
 
 def words_of(text: str) -> list[str]:
@@ -111,5 +105,6 @@ def worker_cache(definition: str, kind: str) -> WordCache:
     """This worker's cache of ``WordEncoder.<kind>``, kept from task to task."""
     key = (hash(definition), kind)
     if key not in _WORKER:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
         _WORKER[key] = WordCache(getattr(WordEncoder(definition), kind))
     return _WORKER[key]
