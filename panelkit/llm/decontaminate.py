@@ -6,8 +6,10 @@ agreement: two sequences that differ by few edits agree in most steps.  A few
 sampled steps make a key, and windows and items that share a key in any of
 several walks are compared exactly.
 
-A window within the allowed distance shares at least five consecutive words with
-its item, so only windows around such a run are embedded.
+A window within the allowed distance shares at least four consecutive words with
+its item: the words left unchanged fall into one stretch more than there are
+edits.  So only windows around such a run are embedded.  Items of fewer words
+allow no edit and are looked up as they are.
 """
 
 from __future__ import annotations
@@ -25,12 +27,13 @@ from panelkit.llm.shingles import mixed, word_hashes
 
 #: One edit is allowed for every so many words of an item.
 WORDS_PER_EDIT = 8
-RUN = 5
-WALKS = 12
+RUN = 4
 SAMPLED_STEPS = 2
 #: Items compared in one pass over the documents; more items take more passes.
 ITEMS_PER_PASS = 20_000
 SIZE_CLASSES = [1, 2, 4, 8, 16, 32, 64, 128, 256]
+#: Walks for items of each size class; longer items allow more edits, so more walks go astray.
+WALKS = {size: 12 if size < 64 else 24 if size < 128 else 40 for size in SIZE_CLASSES}
 MATCH_SCHEMA = "doc_id {id}, item_id {item}, start_word long, n_words long, edits long"
 
 
@@ -41,10 +44,10 @@ def words_in(texts: list[str]) -> list[np.ndarray]:
     return np.split(words, np.searchsorted(starts, np.cumsum([len(e) + 1 for e in encoded]))[:-1])
 
 
-def run_hashes(words: np.ndarray) -> np.ndarray:
-    """A hash of each ``RUN`` consecutive words."""
-    total = np.zeros(max(len(words) - RUN + 1, 0), np.uint64)
-    for k in range(RUN):
+def run_hashes(words: np.ndarray, size: int = RUN) -> np.ndarray:
+    """A hash of each ``size`` consecutive words."""
+    total = np.zeros(max(len(words) - size + 1, 0), np.uint64)
+    for k in range(size):
         total = total * np.uint64(0x9E3779B97F4A7C15) + words[k : len(total) + k]
     return mixed(total)
 
@@ -99,22 +102,37 @@ def edits_from(window: list[int], item: list[int], allowed: int) -> tuple[int, i
 class ItemIndex:
     """Items by run of words and by the keys of their walks."""
 
-    def __init__(self, ids: list, texts: list[str]):
+    def __init__(self, ids: pa.Array, texts: list[str]):
         self.ids = ids
         self.words = words_in(texts)
         self.runs = np.unique(np.concatenate([run_hashes(w) for w in self.words] or [np.zeros(0, np.uint64)]))
         self.longest = max(map(len, self.words), default=0)
         self.keys: dict[tuple[int, int], dict[int, list[int]]] = {}
+        self.short: dict[int, dict[int, list[int]]] = {}  # items shorter than a run, by size and hash
         for i, words in enumerate(self.words):
             if len(words) < RUN:
-                continue  # too short to tell from ordinary text
+                if len(words):
+                    key = int(run_hashes(words, len(words))[0])
+                    self.short.setdefault(len(words), {}).setdefault(key, []).append(i)
+                continue
             size = size_class(len(words))
-            for walk in range(WALKS):
+            for walk in range(WALKS[size]):
                 key = int(walk_keys(words, np.zeros(1, np.int64), size, walk)[0])
                 self.keys.setdefault((size, walk), {}).setdefault(key, []).append(i)
 
     def matches(self, words: np.ndarray) -> list[tuple[int, int, int, int]]:
         """``item, start, length, edits`` of the items found among ``words``."""
+        return self._short_matches(words) + self._near_matches(words)
+
+    def _short_matches(self, words: np.ndarray) -> list[tuple[int, int, int, int]]:
+        found = []
+        for size, items in self.short.items():
+            runs = run_hashes(words, size)
+            for at in np.flatnonzero(np.isin(runs, np.fromiter(items, np.uint64, len(items)))).tolist():
+                found += [(item, at, size, 0) for item in items[int(runs[at])]]
+        return found
+
+    def _near_matches(self, words: np.ndarray) -> list[tuple[int, int, int, int]]:
         if not len(self.runs) or len(words) < RUN:
             return []
         runs = run_hashes(words)
@@ -156,8 +174,8 @@ def find_benchmark_items(
     """``doc_id, item_id, start_word, n_words, edits``: a row per place an item is found.
 
     An item is found where at most one word in eight was changed, left out or
-    added; case does not count.  Items of fewer than five words, and missing or
-    empty texts, match nothing.  Repeated rows are reported each by themselves.
+    added; case does not count.  Items of fewer than eight words are found word for
+    word only; missing and empty texts match nothing.  Repeated rows are reported each by themselves.
     Items are broadcast ``ITEMS_PER_PASS`` at a time, whatever their number.
     """
     docs = id_and_text(docs, id_col, text_col)
@@ -166,14 +184,14 @@ def find_benchmark_items(
     types = {"id": docs.schema["doc_id"].dataType.simpleString(), "item": items.schema["doc_id"].dataType.simpleString()}
     found = None
     for part in range(passes):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == part).collect()
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == part).toArrow()
         part_found = docs.mapInArrow(_search(docs, rows), MATCH_SCHEMA.format(**types))
         found = part_found if found is None else found.union(part_found)
     return found
 
 
-def _search(docs: DataFrame, rows: list):
-    index = ItemIndex([r["doc_id"] for r in rows], [r["text"] for r in rows])
+def _search(docs: DataFrame, rows: pa.Table):
+    index = ItemIndex(rows.column("doc_id").combine_chunks(), rows.column("text").to_pylist())
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +207,7 @@ def _search(docs: DataFrame, rows: list):
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").take(pa.array(at)),
-                        pa.array([index.ids[i] for i in item]),
+                        index.ids.take(pa.array(item)),
                         *[pa.array(x, pa.int64()) for x in (start, length, edits)],
                     ],
                     names=["doc_id", "item_id", "start_word", "n_words", "edits"],

@@ -26,6 +26,8 @@ SWITCH_PENALTY = 12.0
 NOT_ITS_SCRIPT = -8.0
 UNKNOWN = "und"
 SEGMENT = 1 << 20
+#: Bytes of text scored at a time; the scores take many times as much memory.
+SLICE = 1 << 20
 
 
 @dataclass
@@ -65,7 +67,7 @@ def fit_languages(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fold = folded_letters()
         counts = np.zeros((len(languages), n_buckets + len(SCRIPTS)), np.int64)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE):
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
                 codes = code_points(text)
                 letters = fold[codes]
@@ -154,6 +156,29 @@ def best_languages(scores: np.ndarray, lengths: np.ndarray, penalty: float = SWI
     return chosen
 
 
+def label_texts(texts: list[str], model: LanguageModel) -> tuple[list[str], list[float], list[list[dict]]]:
+    """Language, share of letters and spans of each text."""
+    names = model.languages
+    langs, shares, spans = [UNKNOWN] * len(texts), [0.0] * len(texts), [[] for _ in texts]
+    if not names or not texts:
+        return langs, shares, spans
+    words = [word_scores(text, model) for text in texts]
+    lengths = np.array([len(w[0]) for w in words])
+    chosen = best_languages(np.concatenate([w[2] for w in words]), lengths)
+    ends_at = np.cumsum(lengths)
+    for i, (start, end, _) in enumerate(words):
+        if not len(start):
+            continue
+        own = chosen[ends_at[i] - lengths[i] : ends_at[i]]
+        letters = np.bincount(own, end - start, len(names))
+        top = int(letters.argmax())
+        langs[i], shares[i] = names[top], float(letters[top] / letters.sum())
+        first = np.flatnonzero(np.diff(own, prepend=-1))
+        last = np.append(first[1:], len(own)) - 1
+        spans[i] = [{"start": int(start[a]), "end": int(end[b]), "lang": names[own[a]]} for a, b in zip(first, last)]
+    return langs, shares, spans
+
+
 def identify_languages(
     docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -172,28 +197,8 @@ def identify_languages(
     span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        names = model.languages
-        for batch in text_slices(batches):
-            texts = batch.column("text").to_pylist()
-            langs, shares, spans = [UNKNOWN] * len(texts), [0.0] * len(texts), [[] for _ in texts]
-            if names:
-                words = [word_scores(text, model) for text in texts]
-                lengths = np.array([len(w[0]) for w in words])
-                chosen = best_languages(np.concatenate([w[2] for w in words]), lengths)
-                ends_at = np.cumsum(lengths)
-                for i, (start, end, _) in enumerate(words):
-                    if not len(start):
-                        continue
-                    own = chosen[ends_at[i] - lengths[i] : ends_at[i]]
-                    letters = np.bincount(own, end - start, len(names))
-                    top = int(letters.argmax())
-                    langs[i], shares[i] = names[top], float(letters[top] / letters.sum())
-                    first = np.flatnonzero(np.diff(own, prepend=-1))
-                    last = np.append(first[1:], len(own)) - 1
-                    spans[i] = [
-                        {"start": int(start[a]), "end": int(end[b]), "lang": names[own[a]]} for a, b in zip(first, last)
-                    ]
+        for batch in text_slices(batches, SLICE):
+            langs, shares, spans = label_texts(batch.column("text").to_pylist(), shared.value)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(langs), pa.array(shares), pa.array(spans, span_type)],
                 names=["doc_id", "lang", "score", "spans"],
@@ -201,3 +206,21 @@ def identify_languages(
 
     schema = f"doc_id {id_type}, lang string, score double, spans array<struct<start:int,end:int,lang:string>>"
     return docs.mapInArrow(label, schema)
+
+
+def known_language_rows(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows whose text has a language, with all their columns as they are.
+
+    Rows are judged where they are read; nothing is shuffled.  Dropped are those
+    that ``identify_languages`` calls ``und``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, SLICE):
+            langs, _, _ = label_texts([text or "" for text in batch.column(at).to_pylist()], shared.value)
+            yield batch.filter(pa.array([lang != UNKNOWN for lang in langs]))
+
+    rows = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])  # names may hold dots
+    return rows.mapInArrow(keep, rows.schema).toDF(*docs.columns)
