@@ -348,22 +348,23 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .join(sets.select("node", "n"), "node")
         .select("token", "node", "n", F.col("component").alias("group"), "members")
     )
-    matrix = labelled.groupBy("token", "group", "members").agg(F.min("n").alias("least"))
+    matrix = labelled.groupBy("token", "group", "members").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     several = matrix.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1").select("token")
     matrix = matrix.join(several, "token").select(
-        "token", F.col("group").alias("other_group"), F.col("members").alias("other_members"), "least"
+        "token", F.col("group").alias("other_group"), F.col("members").alias("other_members"), "least", "most"
     )
     n, least = F.col("n"), F.greatest("least", F.ceil(F.col("n") * PART / WHOLE))
     needed = F.ceil((n + least) * PART / (PART + WHOLE))
     unseen = F.ceil(n * PART / WHOLE) - 1  # tokens of the document that do not lead
     # a link is found from either end, so only the sets of the smaller group look for partners
+    fitting = (n * PART <= F.col("most") * WHOLE) & (F.col("least") * PART <= n * WHOLE)
     smaller = F.struct("members", "group") < F.struct("other_members", "other_group")
     qualifying = (
         labelled.join(matrix, "token")
-        .where(smaller)
+        .where(smaller & fitting)
         .groupBy("node", "n", "group", "other_group")
-        .agg(F.count("*").alias("shared"), F.min("least").alias("least"))
-        .where(F.col("shared") + unseen >= needed)
+        .agg(F.count("*").alias("shared"), F.min("least").alias("least"), F.max("most").alias("most"))
+        .where((F.col("shared") + unseen >= needed) & fitting)
         .select("node", "group", "other_group")
     )
     links = _opened(stored(qualifying), groups, sets)

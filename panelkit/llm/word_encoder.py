@@ -10,13 +10,17 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
 from collections.abc import Callable, Iterable
+from itertools import chain, compress, pairwise
 
+import numpy as np
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 400_000
 LONGEST_CACHED_WORD = 64
+#: Ends each word where many are encoded together.
+MARK = "0"
+TOGETHER = 100
 
 
 def tokenizer_bytes(name: str, folder: str | None = None) -> bytes:
@@ -52,17 +56,47 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-
-    def ids(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word, encoded together."""
-        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        (self._mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+
+    def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words one after the other, and how many belong to each.
+
+        Many words are encoded as one text, each followed by a mark: a digit that
+        is always a token of its own.  Words that hold the digit or could be part
+        of a special token are encoded by themselves.
+        """
+        plain = [MARK not in word and "<|" not in word for word in words]
+        marked = [f"{word} {MARK} " for word in compress(words, plain)]
+        texts = ["".join(marked[i : i + TOGETHER]) for i in range(0, len(marked), TOGETHER)]
+        ids, _ = self._encoded(texts)
+        marks = np.flatnonzero(ids == self._mark)
+        if len(marks) != len(marked):
+            raise ValueError("the tokenizer does not keep digits apart")
+        ids = np.delete(ids, marks)
+        counts = np.diff(marks, prepend=-1) - 1
+        if len(marked) == len(words):
+            return ids, counts
+        others, own = self._encoded([word for word, ok in zip(words, plain) if not ok])
+        sizes = np.zeros(len(words), np.int64)
+        sizes[plain], sizes[~np.array(plain)] = counts, own
+        from_plain = np.repeat(plain, sizes)
+        together = np.zeros(sizes.sum(), np.uint32)
+        together[from_plain], together[~from_plain] = ids, others
+        return together, sizes
+
+    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        lengths = np.array(list(map(len, found)), np.int64)
+        return np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum()), lengths
 
     def id_bytes(self, words: list[str]) -> list[bytes]:
         """The ids as little-endian unsigned 32-bit integers."""
-        return [array("I", ids).tobytes() for ids in self.ids(words)]
+        ids, lengths = self.ids(words)
+        data = ids.astype("<u4").tobytes()
+        return [data[i:j] for i, j in pairwise([0, *(4 * np.cumsum(lengths)).tolist()])]
 
     def length(self, words: list[str]) -> list[int]:
-        return list(map(len, self.ids(words)))
+        return self.ids(words)[1].tolist()
 
 
 class WordCache(dict):
