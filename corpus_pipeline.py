@@ -51,8 +51,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """
     rows = plain(docs)
     groups = similar_documents(rows.select("key", "text"), id_col="key")
-    chosen = groups.where(F.col("component_id") == F.col("doc_id")).select(F.col("doc_id").alias("key")).distinct()
-    return as_before(rows.join(chosen, "key", "left_semi").dropDuplicates(["key"]), docs)
+    # joined and reduced by the same plain columns, so texts are shuffled once
+    place = [F.xxhash64("key").alias("place"), F.col("key.text").alias("text_hash")]
+    chosen = groups.where(F.col("component_id") == F.col("doc_id")).select(F.col("doc_id").alias("key")).select(place)
+    kept = rows.drop("text").select("*", *place).join(chosen, ["place", "text_hash"], "left_semi")
+    return as_before(kept.dropDuplicates(["place", "text_hash"]), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

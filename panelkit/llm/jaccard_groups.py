@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.batches import id_and_text, text_slices
-from panelkit.llm.components import connected_components, stored
+from panelkit.llm.components import connected_components, discard, stored
 from panelkit.llm.shingles import mixed, shingle_sets
 
 #: Least share of the union that two linked sets have in common, as a fraction.
@@ -367,7 +367,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .where((F.col("shared") + unseen >= needed) & fitting)
         .select("node", "group", "other_group")
     )
-    links = _opened(stored(qualifying), groups, sets)
+    links = stored(_opened(stored(qualifying), groups, sets))
+    discard(matrix_rows, labelled, sets)
     # groups are connected already; only links between them are left to follow
     merged = connected_components(links).select(F.col("node").alias("group"), F.col("component").alias("class"))
 
