@@ -1,10 +1,13 @@
-"""Finding names that probably mean the same territory."""
+"""Finding names that probably mean the same territory, and where name rules lead."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.functions import col
+from panelkit.session import materialize
+
 
 def words_of(name: Column) -> Column:
     """The distinct runs of letters and digits in a name, in lower case."""
@@ -46,3 +49,43 @@ def contained_names(variants: DataFrame, canonicals: DataFrame) -> DataFrame:
     one = inside(0, 1).select(F.col("small").alias("variant"), F.col("large").alias("canonical"), "extra_words")
     other = inside(1, 0).select(F.col("large").alias("variant"), F.col("small").alias("canonical"), "extra_words")
     return one.union(other.where("extra_words > 0"))  # names with equal words are found from both sides
+
+
+def follow_rules(rules: DataFrame, variant: str = "variant", canonical: str = "canonical") -> DataFrame:
+    """``variant, canonical, final_name, rules``: where each name rule leads in the end.
+
+    ``final_name`` is reached from the canonical name by following rules for as
+    long as the name reached is itself a variant, and ``rules`` counts the rules
+    on the way.  Both are NULL where that runs in a circle.  Variants are
+    expected to be unique.
+
+    Each step joins the rules with themselves and so doubles how far all of them
+    have been followed: a chain of a million rules takes twenty steps.
+    """
+    known = materialize(
+        rules.select(col(variant).alias("variant"), col(canonical).alias("canonical")).withColumns(
+            {"final_name": F.col("canonical"), "rules": F.lit(1).cast("long")}
+        )
+    )
+    longest, followed = known.count(), 1
+    while True:
+        onward = known.select(
+            F.col("variant").alias("final_name"), F.col("final_name").alias("__next"), F.col("rules").alias("__more")
+        )
+        joined = known.join(onward, "final_name", "left")
+        open_rules = joined.where(F.col("__more").isNotNull())
+        if followed > longest or open_rules.isEmpty():
+            break
+        known = materialize(
+            joined.select(
+                "variant",
+                "canonical",
+                F.coalesce("__next", "final_name").alias("final_name"),
+                (F.col("rules") + F.coalesce("__more", F.lit(0))).alias("rules"),
+            )
+        )
+        followed *= 2
+    ends = F.col("__more").isNull()
+    return joined.select(
+        "variant", "canonical", F.when(ends, F.col("final_name")).alias("final_name"), F.when(ends, F.col("rules")).alias("rules")
+    )

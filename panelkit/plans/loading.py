@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions import col
 from panelkit.operators import clean, columns, quality, ranking, reshape
-from panelkit.operators.names import contained_names
+from panelkit.operators.names import contained_names, follow_rules
 from panelkit.operators.quality import reject_reasons
 from panelkit.operators.revisions import changed_measures, count_revisions
 from panelkit.plans import panel as plan
@@ -342,6 +342,56 @@ def suggested_aliases(spark: SparkSession, folder: str) -> DataFrame:
     return contained_names(unused, unmatched)
 
 
+def checked_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """What each name rule does: whether it is used, where it leads, and what it matches there.
+
+    ``names`` counts the indicator names that become the rule's canonical name;
+    with more than one, the panel can hold a territory several times.
+    """
+    spending, rows, aliases, excluded = _sources(spark, folder)
+    found = rows.select("country_name").dropna().distinct()
+    used = found.select(F.col("country_name").alias("variant"), F.lit(True).alias("used"))
+    mapped = clean.map_aliases(found, "country_name", aliases)
+    names = mapped.groupBy(F.col("country_name").alias("canonical")).agg(F.count("*").alias("names"))
+    countries = spending.select(KEY).distinct()
+    left_out = excluded.select(F.col("entity").alias("canonical"), F.lit(True).alias("excluded")).distinct()
+
+    def in_spending(column: str, flag: str) -> DataFrame:
+        return countries.select(F.col(KEY).alias(column), F.lit(True).alias(flag))
+
+    checked = (
+        follow_rules(aliases)
+        .join(used, "variant", "left")
+        .join(names, "canonical", "left")
+        .join(in_spending("canonical", "in_spending"), "canonical", "left")
+        .join(in_spending("final_name", "final_in_spending"), "final_name", "left")
+        .join(left_out, "canonical", "left")
+    )
+    return checked.select(
+        "variant",
+        "canonical",
+        F.coalesce("used", F.lit(False)).alias("used"),
+        "final_name",
+        "rules",
+        F.coalesce("names", F.lit(0)).cast("long").alias("names"),
+        *[F.coalesce(flag, F.lit(False)).alias(flag) for flag in ("in_spending", "final_in_spending", "excluded")],
+    )
+
+
+def measure_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many territories each measure costs the panel, and poverty would cost it."""
+    return plan.measure_coverage(*_sources(spark, folder))
+
+
+def panel_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel as it stood at each month's end, stored by month so that one can be read alone."""
+    path = f"{output_dir(spark, 'panel-vintages')}/vintages"
+    vintages = plan.panel_vintages(*_sources(spark, folder))
+    vintages.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
+    schema = vintages.schema
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def revised_values(spark: SparkSession, folder: str) -> DataFrame:
     """How often downloads revised each territory's series, and which download the panel took."""
     return count_revisions(src.indicator_rows(spark, folder), [name for name, _, _ in KEPT_SERIES])

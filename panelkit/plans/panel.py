@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from panelkit.functions import col
 from panelkit.operators.clean import drop_placeholder_rows, exclude_entities, map_aliases
 from panelkit.operators.columns import cast_measures, drop_columns, rename_columns
-from panelkit.operators.quality import reject_reasons
+from panelkit.operators.quality import missing_cell_costs, reject_reasons
 from panelkit.operators.reshape import left_enrich, pivot_series
+from panelkit.operators.revisions import known_by_month
 from panelkit.vocabulary import (
     KEPT_SERIES,
     KEY,
@@ -85,6 +86,27 @@ def joined_sources(
     return drop_columns(joined, [POVERTY_SERIES[2]]).select(*PANEL_COLUMNS)
 
 
+def measure_coverage(spending: DataFrame, rows: DataFrame, aliases: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Territories that each panel measure costs by its gaps, and that poverty would cost."""
+    joined = left_enrich(spending_side(spending, excluded), indicator_side(rows, aliases, excluded), KEY)
+    measures = {m: m for m in MEASURE_COLUMNS} | {POVERTY_SERIES[2]: "poverty"}
+    return missing_cell_costs(joined, PANEL_COLUMNS, measures, PLACEHOLDERS)
+
+
+def panel_vintages(spending: DataFrame, rows: DataFrame, aliases: DataFrame, excluded: DataFrame) -> DataFrame:
+    """The typed panel as it stood at the end of each month with a download: ``month`` and the panel's columns.
+
+    A cell holds the newest value known by then, so a revision counts from the
+    month it arrives, and a placeholder that arrives later can remove a territory.
+    """
+    series = {name: out for name, _, out in KEPT_SERIES}
+    known = known_by_month(rows, "country_name", series).withColumnRenamed("country_name", KEY)
+    named = exclude_entities(map_aliases(known, KEY, aliases), KEY, excluded)
+    # only complete rows are repeated for the months they stay as they are
+    panel = typed_panel(left_enrich(spending_side(spending, excluded), named, KEY))
+    return panel.select(F.explode("months").alias("month"), *PANEL_COLUMNS)
+
+
 def build_panel(
     spending: DataFrame,
     rows: DataFrame,

@@ -193,6 +193,17 @@ def ranked_baseline_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return _ranked(spark, rows, "coefficient")
 
 
+def significant_features(spark: SparkSession, folder: str) -> DataFrame:
+    """How surely and how strongly each feature of the baseline regression matters."""
+    train, _ = _sides(prepared_panel(spark, folder, banded=False))
+    rows = regression.significance(train, REGRESSION_FEATURES, REGRESSION_TARGET)
+    return spark.createDataFrame(
+        rows,
+        "feature string, position int, coefficient double, std_error double, "
+        "t_value double, standardized double, vif double",
+    )
+
+
 def _regression_search_frame(spark, study: RegressionStudy) -> DataFrame:
     rows = [
         (float(r["regParam"]), float(r["elasticNetParam"]), int(r["maxIter"]), r["metric"], r["is_best"])
