@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.llm.arrays import in_blocks, running, with_value
+
 #: name -> (pattern, group whose length counts, least length)
 KNOWN_FORMS = {
     "assign": (
@@ -43,26 +45,35 @@ def match_spans(text: Column, kind: str, pattern: str, group: int, least: int) -
     shorter than ``least`` is left out after matching, so the text it covers is
     not searched again.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.slice(F.split(text, pattern), F.lit(1), F.size(found))
-
-    def measured(gap: Column, match: Column) -> Column:
-        size = F.length(F.regexp_extract(match, pattern, group))
-        return F.struct(F.length(gap).alias("gap"), F.length(match).alias("whole"), size.alias("size"))
-
-    matches = F.zip_with(gaps, found, measured)
     none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
 
-    def step(state: Column, m: Column) -> Column:
-        start = state["at"] + m["gap"]
-        end = start + m["whole"]
-        span = F.struct(
-            start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"), end.alias("end")
+    def measured(found: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern), F.lit(1), F.size(found))
+        return F.zip_with(
+            gaps,
+            found,
+            lambda gap, match: F.struct(
+                F.length(gap).alias("gap"),
+                F.length(match).alias("whole"),
+                F.length(F.regexp_extract(match, pattern, group)).alias("size"),
+            ),
         )
-        spans = F.when(m["size"] >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
 
-    spans = F.aggregate(matches, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
+    def placed(matches: Column) -> Column:
+        before = running(F.transform(matches, lambda m: m["gap"] + m["whole"]), lambda a, b: a + b)
+        places = F.zip_with(matches, before, lambda m, b: F.struct(m.alias("match"), (b + m["gap"]).alias("start")))
+        long_enough = F.filter(places, lambda p: p["match"]["size"] >= least)
+        return F.transform(
+            long_enough,
+            lambda p: F.struct(
+                p["start"].alias("start"),
+                F.lit(KINDS.index(kind)).alias("rank"),
+                F.lit(kind).alias("kind"),
+                (p["start"] + p["match"]["whole"]).alias("end"),
+            ),
+        )
+
+    spans = with_value(with_value(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), measured), placed)
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
@@ -101,12 +112,11 @@ def likelihood_ratios(samples: DataFrame) -> list[float]:
 
     Only the counts per label and pair reach the driver: at most two for each
     of the ``SPAN * SPAN`` pairs.  After a character with few samples, a model
-    falls back on how common each character is overall.  Without samples of both
-    labels every ratio is 0 and nothing is reported.
+    falls back on how common each character is overall.  Without samples of random
+    strings, all characters count as equally likely in them; without ordinary
+    samples every ratio is 0 and nothing is reported.
     """
-    pairs = F.transform(
-        F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substring(F.col("value"), i, F.lit(2))
-    )
+    pairs = F.regexp_extract_all("value", F.lit("(?s)(?=(..))"), F.lit(1))
     rows = (
         samples.where(F.length("value") > 1)
         .select("random", F.explode(pairs).alias("pair"))
@@ -129,7 +139,7 @@ def likelihood_ratios(samples: DataFrame) -> list[float]:
             for line in counts
             for n, p in zip(line, usual)
         ]
-    if len({row["random"] for row in rows}) < 2:
+    if all(row["random"] for row in rows):
         return [0.0] * (SPAN * SPAN)
     return [a - b for a, b in zip(logs[True], logs[False])]
 
@@ -149,14 +159,33 @@ def randomness(value: Column, ratios: list[float]) -> Column:
 
 def random_spans(text: Column, known: Column, ratios: list[float], least: float = 0.5) -> Column:
     """Spans of long strings that the models call random and no known span touches."""
-    spans = match_spans(text, RANDOM, CANDIDATE, 0, 20)
+    values = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
+    likely = F.zip_with(
+        match_spans(text, RANDOM, CANDIDATE, 0, 20),
+        values,
+        lambda s, v: F.struct(s.alias("span"), (randomness(v, ratios) >= least).alias("random")),
+    )
+    candidates = F.transform(F.filter(likely, lambda c: c["random"]), lambda c: c["span"])
+
+    def untouched(spans: Column) -> Column:
+        # candidates do not overlap each other, so only the next span can begin inside one
+        reach = running(F.transform(spans, lambda s: F.when(s["kind"] == RANDOM, 0).otherwise(s["end"])), F.greatest)
+        onward = F.slice(spans, F.lit(2), F.size(spans))
+        near = F.zip_with(F.zip_with(spans, reach, _pair), onward, _pair)
+        free = F.filter(
+            near,
+            lambda n: (n["one"]["one"]["kind"] == RANDOM)
+            & (n["one"]["two"] <= n["one"]["one"]["start"])
+            & (n["two"].isNull() | (n["two"]["start"] >= n["one"]["one"]["end"])),
+        )
+        return F.transform(free, lambda n: n["one"]["one"])
+
+    found = with_value(F.array_sort(F.concat(known, candidates)), untouched)
+    return F.when(text.rlike(CANDIDATE), found).otherwise(F.slice(known, F.lit(1), F.lit(0)))
 
-    def suspicious(s: Column) -> Column:
-        value = F.substring(text, s["start"] + 1, s["end"] - s["start"])
-        free = ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-        return free & (randomness(value, ratios) >= least)
 
-    return F.filter(spans, suspicious)
+def _pair(one: Column, two: Column) -> Column:
+    return F.struct(one.alias("one"), two.alias("two"))
 
 
 def scan_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text") -> DataFrame:
@@ -173,16 +202,28 @@ def scan_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text") -
 
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
-    """The text with each run of touching or overlapping spans replaced by ``mark``."""
+    """The text with each run of touching or overlapping spans replaced by ``mark``.
 
-    def step(state: Column, s: Column) -> Column:
-        fresh = (s["start"] > state["at"]) | (state["at"] == 0)
-        before = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        out = F.when(fresh, F.concat(state["out"], before, F.lit(mark))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), out.alias("out"))
+    ``spans`` are sorted by start.
+    """
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
+    def kept(ordered: Column) -> Column:
+        """Where the text between two runs starts and ends."""
+        reach = running(F.transform(ordered, lambda s: s["end"]), F.greatest)
+        gaps = F.zip_with(ordered, reach, lambda s, r: F.struct(r.alias("start"), s["start"].alias("end")))
+        return F.filter(gaps, lambda g: (g["end"] > g["start"]) | (g["start"] == 0))
+
+    def cut(block: Column) -> Column:
+        # finding a place takes a walk from the start of the text, so a block is cut out first
+        first = F.get(block, F.lit(0))["start"]
+        part = F.substring(text, first + 1, F.element_at(block, -1)["end"] - first)
+        return with_value(
+            part,
+            lambda p: F.array_join(
+                F.transform(block, lambda g: F.concat(F.substring(p, g["start"] - first + 1, g["end"] - g["start"]), F.lit(mark))), ""
+            ),
+        )
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(text)
+    pieces = with_value(with_value(spans, kept), lambda gaps: F.transform(in_blocks(gaps), cut))
+    rest = F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(text))
+    return F.when(F.size(spans) > 0, F.concat(F.array_join(pieces, ""), rest)).otherwise(text)
