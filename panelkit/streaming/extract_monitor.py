@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.quality import TEXT_COLUMNS
-from panelkit.plans.loading import output_dir
 from panelkit.sources import tables as src
-from panelkit.streaming.panel_stream import stream_source
+from panelkit.streaming.panel_stream import stream_dir, stream_source
 from panelkit.vocabulary import ALL_TERRITORIES, MISSING_VALUE_TEXTS
 
 
@@ -90,6 +89,6 @@ def read_profile(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_extract_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile the indicator extracts as a stream; return the profile once all have arrived."""
-    out = output_dir(spark, "extract-monitor")
+    out = stream_dir(spark, "extract-monitor", folder)
     run_extract_monitor(stream_source(spark, folder, src.INDICATOR_ROWS), out)
     return read_profile(spark, out)
