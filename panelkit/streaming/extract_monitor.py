@@ -1,15 +1,13 @@
 """Profile indicator extracts continuously as their files arrive.
 
-Two streaming aggregations share one source folder:
-
-* per extract, the counts of all stored rows (repeats included) and the first
-  download time;
-* per extract, the number of distinct lines, after streaming de-duplication
-  on (extract_id, line_no) (rows equal there are copies of one file line).
-
-Both keep their state in Spark's state store and resume from their
-checkpoints; their per-extract snapshots are joined for the profile.  A whole
-extract delivered twice shows up in ``rows`` and ``repeated_rows``.
+One streaming aggregation counts the stored rows of each extract, repeats
+included, and marks which of its lines were seen (rows equal in extract_id and
+line_no are copies of one file line).  Its state holds a row for each 64 lines
+of an extract, with one bit for each line, not a row for each line.
+
+The state lives in Spark's state store and the stream resumes from its
+checkpoint.  A whole extract delivered twice shows up in ``rows`` and
+``repeated_rows``.
 """
 
 from __future__ import annotations
@@ -23,14 +21,18 @@ from panelkit.streaming.panel_stream import stream_dir, stream_source
 from panelkit.vocabulary import ALL_TERRITORIES, MISSING_VALUE_TEXTS
 
 
-def row_counts(rows: DataFrame, hot_name: str = ALL_TERRITORIES) -> DataFrame:
+def line_blocks(rows: DataFrame, hot_name: str = ALL_TERRITORIES) -> DataFrame:
+    """Per extract and block of 64 lines: row counts, first download time and the lines seen."""
     blank = F.lit(True)
     for c in TEXT_COLUMNS:
         blank = blank & F.col(c).isNull()
     has_series = F.col("series_name").isNotNull()
     value_missing = F.col("yr2023").isNull() | F.col("yr2023").isin(MISSING_VALUE_TEXTS)
-    return rows.groupBy("extract_id").agg(
+    line = F.col("line_no").cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), line.bitwiseAND(63).cast("int"))
+    return rows.groupBy("extract_id", F.shiftright(line, 6).alias("block")).agg(
         F.count(F.lit(1)).alias("rows"),
+        F.bit_or(bit).alias("lines"),
         F.count(F.when(blank, 1)).alias("blank_rows"),
         F.count(F.when(F.col("country_name").isNotNull() & ~has_series, 1)).alias("footer_rows"),
         F.count(F.when(has_series & value_missing, 1)).alias("missing_values"),
@@ -39,23 +41,17 @@ def row_counts(rows: DataFrame, hot_name: str = ALL_TERRITORIES) -> DataFrame:
     )
 
 
-def distinct_lines(rows: DataFrame) -> DataFrame:
-    return (
-        rows.select("extract_id", "line_no")
-        .dropDuplicates(["extract_id", "line_no"])
-        .groupBy("extract_id")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
-
+def run_extract_monitor(rows: DataFrame, out: str, available_now: bool = True):
+    """Start the aggregation over the stream ``rows``; its snapshot goes under ``out``."""
 
-def _run(agg: DataFrame, snapshot: str, checkpoint: str, available_now: bool):
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(snapshot)
+        batch.write.mode("overwrite").parquet(f"{out}/blocks")
 
     writer = (
-        agg.writeStream.outputMode("complete")
+        line_blocks(rows)
+        .writeStream.outputMode("complete")
         .foreachBatch(replace)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", f"{out}/_checkpoint_blocks")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
@@ -64,26 +60,18 @@ def _run(agg: DataFrame, snapshot: str, checkpoint: str, available_now: bool):
     return query
 
 
-def run_extract_monitor(rows: DataFrame, out: str, available_now: bool = True):
-    """Start both aggregations over the stream ``rows``; snapshots go under ``out``."""
-    q1 = _run(row_counts(rows), f"{out}/counts", f"{out}/_checkpoint_counts", available_now)
-    q2 = _run(distinct_lines(rows), f"{out}/lines", f"{out}/_checkpoint_lines", available_now)
-    return q1, q2
-
-
 def read_profile(spark: SparkSession, out: str) -> DataFrame:
-    """The current profile from the two snapshots."""
-    counts = spark.read.parquet(f"{out}/counts")
-    lines = spark.read.parquet(f"{out}/lines")
-    return counts.join(lines, "extract_id", "left").select(
-        "extract_id",
-        "rows",
-        (F.col("rows") - F.coalesce("lines", F.lit(0))).alias("repeated_rows"),
-        "blank_rows",
-        "footer_rows",
-        "missing_values",
-        "hot_rows",
-        "first_extracted_at",
+    """The current profile from the snapshot."""
+    lines = F.coalesce(F.bit_count("lines"), F.lit(1))  # rows without a line number count as one line
+    sums = {c: F.sum(c).alias(c) for c in ("rows", "blank_rows", "footer_rows", "missing_values", "hot_rows")}
+    return spark.read.parquet(f"{out}/blocks").groupBy("extract_id").agg(
+        sums["rows"],
+        (F.sum("rows") - F.sum(lines)).alias("repeated_rows"),
+        sums["blank_rows"],
+        sums["footer_rows"],
+        sums["missing_values"],
+        sums["hot_rows"],
+        F.min("first_extracted_at").alias("first_extracted_at"),
     )
 
 
