@@ -10,17 +10,23 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterable
 from itertools import chain, compress, pairwise
 
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 LONGEST_CACHED_WORD = 64
 #: Ends each word where many are encoded together.
 MARK = "0"
 TOGETHER = 100
+#: How the tokenizer splits words, and words that this leaves as letters and then signs.
+#: Python and the tokenizer agree on what these letters are in lower case.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
+CACHED_PARTS = 300_000
 
 
 def tokenizer_bytes(name: str, folder: str | None = None) -> bytes:
@@ -57,6 +63,10 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         (self._mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self._splits_simply = split["pattern"] == {"Regex": SPLIT}
+        self._model, self._letters = self.tokenizer.model, byte_letters()
+        self._parts: dict[str, bytes] = {"": b""}
+        self._id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
 
     def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words one after the other, and how many belong to each.
@@ -90,13 +100,39 @@ class WordEncoder:
         return np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum()), lengths
 
     def id_bytes(self, words: list[str]) -> list[bytes]:
-        """The ids as little-endian unsigned 32-bit integers."""
-        ids, lengths = self.ids(words)
+        """The ids as little-endian unsigned 32-bit integers.
+
+        Most words are letters with signs behind them.  Their two parts need no
+        normalising or splitting and recur in other words, so each goes to the
+        tokenizer's model once.
+        """
+        if len(self._parts) > CACHED_PARTS:
+            self._parts = {"": b""}
+        parts, out, others = self._parts, [], []
+        for word in words:
+            simple = SIMPLE.fullmatch(word) if self._splits_simply and "<|" not in word else None
+            if simple:
+                letters, signs = simple.groups()
+                ids = parts.get(letters := letters.lower()) or self._part(letters)
+                out.append(ids + (parts.get(signs) or self._part(signs)) if signs else ids)
+            else:
+                others.append(len(out))
+                out.append(b"")
+        ids, lengths = self.ids([words[at] for at in others])
         data = ids.astype("<u4").tobytes()
-        return [data[i:j] for i, j in pairwise([0, *(4 * np.cumsum(lengths)).tolist()])]
+        for at, (i, j) in zip(others, pairwise([0, *(4 * np.cumsum(lengths)).tolist()])):
+            out[at] = data[i:j]
+        return out
+
+    def _part(self, part: str) -> bytes:
+        spelt = part if part.isascii() else part.encode().decode("latin-1").translate(self._letters)
+        ids = b"".join([self._id_bytes[token.id] for token in self._model.tokenize(spelt)])
+        if len(part) <= LONGEST_CACHED_WORD:
+            self._parts[part] = ids
+        return ids
 
     def length(self, words: list[str]) -> list[int]:
-        return self.ids(words)[1].tolist()
+        return [len(ids) // 4 for ids in self.id_bytes(words)]
 
 
 class WordCache(dict):
