@@ -38,6 +38,8 @@ SPOKESMEN = 8
 LONG_SET = 4096
 #: Members of an opened group that are compared together, about.
 BLOCK_SETS = 256
+#: Bytes of text whose shingles are made at a time.
+SLICE = 1 << 18
 TOP = np.uint64(1 << 63)
 
 
@@ -81,7 +83,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
     factors = mixed(np.arange(1, FIRST_KEYS + FRESH_KEYS + 1, dtype=np.uint64)) | np.uint64(1)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 1 << 20):
+        for batch in text_slices(batches, SLICE):
             nodes, sizes, keys, some = [], [], [], []
             for tokens in shingle_sets(batch.column("text").to_pylist()):
                 sizes.append(len(tokens))
@@ -118,7 +120,7 @@ def _leading_tokens(docs: DataFrame, common: np.ndarray) -> DataFrame:
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (common, rank), seen = shared.value, set()
-        for batch in text_slices(batches, 1 << 20):
+        for batch in text_slices(batches, SLICE):
             tokens, nodes, counts = [], [], []
             for own in shingle_sets(batch.column("text").to_pylist()):
                 node = set_hash(own)
@@ -175,7 +177,7 @@ def _sets(docs: DataFrame) -> DataFrame:
     """``node, n, tokens``: each set in full, as sorted hashes."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 1 << 20):
+        for batch in text_slices(batches, SLICE):
             sets = shingle_sets(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [pa.array([set_hash(s) for s in sets]), pa.array([len(s) for s in sets]), pa.array(list(map(packed, sets)), pa.binary())],

@@ -8,7 +8,7 @@ import numpy as np
 
 BASE = 0x9E3779B97F4A7C15 | 1
 #: Bytes hashed at a time; the arrays in use take some fifty times as much memory.
-SEGMENT = 1 << 20
+SEGMENT = 1 << 18
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -42,7 +42,7 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
         inside = np.concatenate([[False], (raw != 32) & ((raw < 9) | (raw > 13)), [False]])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         first, last = edges[::2], edges[1::2]
-        up, down = _powers(1 << max(20, len(raw).bit_length()))
+        up, down = _powers(1 << max(18, len(raw).bit_length()))
         sums = np.zeros(len(raw) + 1, np.uint64)
         np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * up[: len(raw)], out=sums[1:])
         starts.append(first + at)
