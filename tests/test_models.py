@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from conftest import rows_of
@@ -91,3 +92,15 @@ def test_forest_beats_majority_and_importances_sum_to_one(spark, medium):
     )
     imps = [v for _, v in forest.importances(model, studies.CLASSIFICATION_FEATURES)]
     assert min(imps) >= 0 and sum(imps) == pytest.approx(1.0, abs=1e-9)
+
+
+def test_forest_search_prepares_the_rows_of_a_fold_once(spark, monkeypatch):
+    rows = [("low" if i % 4 else "high", float(i % 4), float(i), i % 3) for i in range(60)]
+    train = spark.createDataFrame(rows, "band string, a double, b double, fold int")
+    fitted, fit = [], StringIndexer._fit
+    monkeypatch.setattr(StringIndexer, "_fit", lambda self, df: fitted.append(self) or fit(self, df))
+    search = forest.tune_random_forest(train, ["a", "b"], "band", {"numTrees": [3, 5], "maxDepth": [2, 3]})
+    assert len(fitted) == 3 + 1  # each fold, then the winner on all rows
+    assert search.avgMetrics == [1.0] * 4
+    with pytest.raises(Exception, match="fold must be from 0 to 1, not 2"):
+        forest.tune_random_forest(train, ["a", "b"], "band", {"numTrees": [3]}, folds=2)
