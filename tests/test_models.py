@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
@@ -104,3 +105,19 @@ def test_forest_search_prepares_the_rows_of_a_fold_once(spark, monkeypatch):
     assert search.avgMetrics == [1.0] * 4
     with pytest.raises(Exception, match="fold must be from 0 to 1, not 2"):
         forest.tune_random_forest(train, ["a", "b"], "band", {"numTrees": [3]}, folds=2)
+
+
+def test_settings_that_differ_in_depth_share_a_forest(spark, monkeypatch):
+    rows = [(("low", "medium", "high")[(i * i // 7 + i % 5) % 3], float(i * 37 % 101), float(i * i % 97), i % 3) for i in range(900)]
+    train = spark.createDataFrame(rows, "band string, a double, b double, fold int").cache()
+    fitted, fit = [], RandomForestClassifier._fit
+    monkeypatch.setattr(RandomForestClassifier, "_fit", lambda self, df: fitted.append(self) or fit(self, df))
+    search = forest.tune_random_forest(train, ["a", "b"], "band", {"numTrees": [4], "maxDepth": [5, 1, 3]})
+    assert len(fitted) == 3 + 1  # each fold, then the winner on all rows
+    for depth, found in zip([5, 1, 3], search.avgMetrics):
+        shares = []
+        for k in range(3):
+            model = forest.fit_random_forest(train.where(F.col("fold") != k), ["a", "b"], "band", numTrees=4, maxDepth=depth)
+            scored = forest.predict_bands(model, train.where(F.col("fold") == k))
+            shares.append(forest.accuracy(scored, "band", "predicted").first()["accuracy"])
+        assert found == pytest.approx(sum(shares) / 3, abs=1e-12)
