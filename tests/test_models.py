@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from conftest import rows_of
@@ -43,6 +44,28 @@ def test_baseline_fit_matches_least_squares(spark, medium):
         assert got[k] == pytest.approx(v, rel=1e-6, abs=1e-6 * max(1.0, abs(want["intercept"])))
 
 
+def test_regression_search_fits_a_few_rows_for_each_fold(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(900, 2)) * [1.0, 5000.0] + [70.0, 100.0]
+    y = 3.0 * x[:, 0] - 0.002 * x[:, 1] + rng.normal(size=900) * 4
+    rows = [(*map(float, x[i]), float(y[i]), i % 7 % 3) for i in range(900)]
+    train = spark.createDataFrame(rows, "a double, b double, y double, fold int")
+    sizes, fit = [], LinearRegression._fit
+    with monkeypatch.context() as patched:
+        patched.setattr(LinearRegression, "_fit", lambda self, df: sizes.append(df.count()) or fit(self, df))
+        search = regression.tune_linear_regression(train, ["a", "b"], "y", {"regParam": [0.1, 2.0], "elasticNetParam": [0.0, 0.5]})
+    assert len(sizes) == 3 * 4 + 1 and max(sizes) <= 18
+    settings = [dict(regParam=r, elasticNetParam=e) for r in (0.1, 2.0) for e in (0.0, 0.5)]
+    for setting, found in zip(settings, search.avgMetrics):
+        errors = []
+        for k in range(3):
+            model = regression.fit_linear_regression(train.where(F.col("fold") != k), ["a", "b"], "y", **setting)
+            errors.append(regression.rmse(regression.score(model, train.where(F.col("fold") == k)), "y").first()["rmse"])
+        assert found == pytest.approx(sum(errors) / 3, rel=1e-7)
+    with pytest.raises(ValueError, match="missing"):
+        regression.tune_linear_regression(train.withColumn("b", F.when(F.col("b") > 0, F.col("b"))), ["a", "b"], "y")
+
+
 def test_split_is_complete_disjoint_and_layout_free(spark, small):
     panel = src.country_panel(spark, small)
     a = sorted(rows_of(panel.select("country", split.split_label("country"))))
