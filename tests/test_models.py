@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
@@ -144,3 +145,22 @@ def test_settings_that_differ_in_depth_share_a_forest(spark, monkeypatch):
             scored = forest.predict_bands(model, train.where(F.col("fold") == k))
             shares.append(forest.accuracy(scored, "band", "predicted").first()["accuracy"])
         assert found == pytest.approx(sum(shares) / 3, abs=1e-12)
+
+
+def test_settings_that_differ_in_number_of_trees_share_a_forest(spark, monkeypatch):
+    rows = [(("low", "medium", "high")[(i * i // 7 + i % 5) % 3], float(i * 37 % 101), float(i * i % 97), i % 3) for i in range(900)]
+    train = spark.createDataFrame(rows, "band string, a double, b double, fold int").cache()
+    fitted, fit = [], RandomForestClassifier._fit
+    monkeypatch.setattr(RandomForestClassifier, "_fit", lambda self, df: fitted.append(fit(self, df)) or fitted[-1])
+    search = forest.tune_random_forest(train, ["a", "b"], "band", {"numTrees": [5, 1, 2], "maxDepth": [3]}, parallelism=1)
+    assert [m.getNumTrees for m in fitted[:-1]] == [5, 1] * 3  # a single tree weighs all features, so it stands apart
+    for number, found in zip([5, 1, 2], search.avgMetrics):
+        shares = []
+        for k in range(3):
+            held_out = train.where(F.col("fold") == k).select("band", "a", "b").collect()
+            others = train.where(F.col("fold") != k)
+            names = [r[0] for r in forest.label_indices(others, "band").orderBy("label_index").collect()]
+            trees = fitted[2 * k + (number == 1)].trees[:number]
+            votes = [sum(t.predictProbability(Vectors.dense(r.a, r.b)).toArray() for t in trees) for r in held_out]
+            shares.append(np.mean([names[v.argmax()] == r.band for v, r in zip(votes, held_out)]))
+        assert found == pytest.approx(sum(shares) / 3, abs=1e-12)
