@@ -164,3 +164,12 @@ def test_settings_that_differ_in_number_of_trees_share_a_forest(spark, monkeypat
             votes = [sum(t.predictProbability(Vectors.dense(r.a, r.b)).toArray() for t in trees) for r in held_out]
             shares.append(np.mean([names[v.argmax()] == r.band for v, r in zip(votes, held_out)]))
         assert found == pytest.approx(sum(shares) / 3, abs=1e-12)
+
+
+def test_rows_are_dealt_in_whole_waves_of_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 1000, numPartitions=cores + 1)
+    even = forest.dealt_evenly(rows)
+    assert even.rdd.getNumPartitions() == 2 * cores
+    assert sorted(rows_of(even)) == sorted(rows_of(rows))
+    assert forest.dealt_evenly(even) is even
